@@ -50,9 +50,9 @@ def rank_within(df: DataFrame, group: str, value: str, name: str = "rank",
     vorder = v.desc_nulls_last() if descending else v.asc_nulls_last()
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
     before = _prefix_before(counts, [F.col(group).asc_nulls_first(), vorder], F.col("_n"))
-    first = before.groupBy(group).agg(F.min("_before").alias("_start"))
-    ranks = (before.join(first, before[group].eqNullSafe(first[group]))
-             .select(before[group].alias("_g"), before[value].alias("_v"),
+    first = before.groupBy(group).agg(F.min("_before").alias("_start")).withColumnRenamed(group, "_fg")
+    ranks = (before.join(first, F.col(group).eqNullSafe(F.col("_fg")))
+             .select(F.col(group).alias("_g"), F.col(value).alias("_v"),
                      (F.col("_before") - F.col("_start") + 1).cast("int").alias(name)))
     cond = df[group].eqNullSafe(ranks["_g"]) & df[value].eqNullSafe(ranks["_v"])
     return df.join(ranks, cond, "left").drop("_g", "_v")

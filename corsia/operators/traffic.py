@@ -84,10 +84,14 @@ def quarantined(checked: DataFrame) -> DataFrame:
 
 
 def earliest_delivery(valid: DataFrame) -> DataFrame:
-    """One row per (sensor key, timestamp): the delivery received first."""
+    """One row per (sensor key, timestamp): the delivery received first.
+
+    Should two deliveries of one reading arrive at the same instant with
+    different content, the smaller row wins, so reruns pick the same one.
+    """
     row = F.struct("received_at", "location", "measurements")
     return (valid.groupBy("_key", "timestamp")
-            .agg(F.min_by(row, F.col("received_at")).alias("_first"))
+            .agg(F.min_by(row, row).alias("_first"))
             .select(F.col("_key").alias("sensor_id"), "timestamp",
                     F.col("_first.received_at").alias("received_at"),
                     F.col("_first.location").alias("location"),
