@@ -53,7 +53,7 @@ def bucket_start(ts, seconds: int) -> Column:
 def add_seconds(ts, seconds) -> Column:
     """``ts`` shifted by a number of seconds (a column or a constant)."""
     s = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return F.timestamp_micros(F.unix_micros(_col(ts)) + (s * 1_000_000).cast("long"))
+    return F.timestamp_micros(F.unix_micros(_col(ts)) + s.cast("long") * F.lit(1_000_000).cast("long"))
 
 
 def parse_duration(text: str) -> int:
