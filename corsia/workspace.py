@@ -14,19 +14,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 _ROOT_KEY = "spark.checkpoint.dir"
+_roots: dict[str, str] = {}
+
+
+def use_root(spark: SparkSession, path: str) -> None:
+    """Run this session's jobs under ``path``, a folder every executor can reach."""
+    sc = spark.sparkContext
+    _roots[sc.applicationId] = path.rstrip("/")
+    sc.setCheckpointDir(path)
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session, registering it as checkpoint dir."""
-    root = spark.conf.get(_ROOT_KEY, None)
     sc = spark.sparkContext
+    root = _roots.get(sc.applicationId) or spark.conf.get(_ROOT_KEY, None)
     if not root:
         if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors"
-            )
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="corsia-")
-        spark.conf.set(_ROOT_KEY, root)
+        _roots[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

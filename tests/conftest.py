@@ -23,7 +23,9 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="corsia-test-"))
+        from corsia.workspace import use_root
+
+        use_root(session, tempfile.mkdtemp(prefix="corsia-test-"))
     yield session
 
 
