@@ -3,8 +3,9 @@
 Each round extends only the paths that improved in the previous round
 (Bellman-Ford with a frontier) and keeps, per origin and node, the cheapest
 ``struct(cost, hops, prev)``.  The state stays hash-partitioned by (origin,
-node) and is checkpointed every round, which cuts the lineage and keeps that
-partitioning, so a round shuffles the frontier and its candidates, not the
+node); each round is cached and every few rounds it is checkpointed, which
+cuts the lineage (a lost executor recomputes at most those rounds) and keeps
+the partitioning, so a round shuffles the frontier and its candidates, not the
 whole state.  Costs must be positive; the loop ends when nothing improves.
 """
 
@@ -28,7 +29,7 @@ def _best(rows: DataFrame) -> DataFrame:
 
 
 def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None = None,
-                   max_rounds: int = 10_000) -> DataFrame:
+                   max_rounds: int = 10_000, checkpoint_every: int = 4) -> DataFrame:
     """``(origin, destination, travel_s, hops, prev_node)`` for every node reachable from an origin.
 
     ``edges(src, dst, cost)`` with positive costs; ``origins(node)``.  The
@@ -36,18 +37,20 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None
     """
     spark = edges.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graph = maybe_broadcast(cheapest_edges(edges))
+    graph = maybe_broadcast(cheapest_edges(edges).select(
+        F.col("src").alias("_src"), F.col("dst").alias("_dst"), F.col("cost").alias("_ecost")))
     start = origins.select(F.col("node").alias("origin"), F.col("node"),
                            F.lit(0.0).alias("cost"), F.lit(0).alias("hops"),
                            F.lit(None).cast("long").alias("prev")).distinct()
     state = start.repartition(n, "origin", "node").checkpoint()
     frontier = state
-    for _ in range(max_rounds):
-        cand = (frontier.join(graph, frontier["node"] == graph["src"])
-                .select("origin", F.col("dst").alias("node"),
-                        (frontier["cost"] + graph["cost"]).alias("cost"),
-                        (frontier["hops"] + 1).alias("hops"), frontier["node"].alias("prev")))
-        best = _best(cand).repartition(n, "origin", "node")
+    cached = []
+    for step in range(1, max_rounds + 1):
+        cand = (frontier.join(graph, F.col("node") == F.col("_src"))
+                .select("origin", F.col("_dst").alias("node"),
+                        (F.col("cost") + F.col("_ecost")).alias("cost"),
+                        (F.col("hops") + 1).alias("hops"), F.col("node").alias("prev")))
+        best = _best(cand)
         merged = state.alias("s").join(best.alias("c"), ["origin", "node"], "full_outer")
         better = F.col("s.cost").isNull() | (F.col("c.cost") < F.col("s.cost"))
         take = F.col("c.cost").isNotNull() & better
@@ -55,11 +58,20 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None
             "origin", "node",
             *[F.when(take, F.col(f"c.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
               for c in ("cost", "hops", "prev")],
-            take.alias("_improved")).checkpoint()
+            take.alias("_improved"))
+        nxt = nxt.checkpoint() if step % checkpoint_every == 0 else nxt.persist()
+        cached.append(nxt)
         frontier = nxt.where("_improved").drop("_improved")
         state = nxt.drop("_improved")
         if frontier.isEmpty():
             break
+        if step % checkpoint_every == 0:
+            for old in cached[:-1]:
+                old.unpersist()
+            cached = cached[-1:]
+    state = state.checkpoint()
+    for old in cached:
+        old.unpersist()
     return (state.where(F.col("node") != F.col("origin"))
             .select("origin", F.col("node").alias("destination"), F.col("cost").alias("travel_s"),
                     F.col("hops").cast("int").alias("hops"), F.col("prev").alias("prev_node")))

@@ -86,16 +86,23 @@ def quarantined(checked: DataFrame) -> DataFrame:
 def earliest_delivery(valid: DataFrame) -> DataFrame:
     """One row per (sensor key, timestamp): the delivery received first.
 
-    Should two deliveries of one reading arrive at the same instant with
-    different content, the smaller row wins, so reruns pick the same one.
+    Each field is taken with ``min_by`` on ``received_at``, so every buffer is
+    fixed-width and the deduplication runs as a hash aggregate with a partial
+    step before the shuffle.  Repeats carry equal measurements and location.
     """
-    row = F.struct("received_at", "location", "measurements")
+    first = lambda c: F.min_by(c, F.col("received_at"))
     return (valid.groupBy("_key", "timestamp")
-            .agg(F.min_by(row, row).alias("_first"))
-            .select(F.col("_key").alias("sensor_id"), "timestamp",
-                    F.col("_first.received_at").alias("received_at"),
-                    F.col("_first.location").alias("location"),
-                    F.col("_first.measurements").alias("measurements")))
+            .agg(F.min("received_at").alias("received_at"),
+                 first(F.col("location").isNull()).alias("_no_loc"),
+                 first(F.col("location.lat")).alias("_lat"), first(F.col("location.lon")).alias("_lon"),
+                 first(F.col("measurements.vehicle_count")).alias("_veh"),
+                 first(F.col("measurements.avg_speed_kmh")).alias("_speed"),
+                 first(F.col("measurements.occupancy_percentage")).alias("_occ"))
+            .select(F.col("_key").alias("sensor_id"), "timestamp", "received_at",
+                    F.when(~F.col("_no_loc"), F.struct(F.col("_lat").alias("lat"),
+                                                       F.col("_lon").alias("lon"))).alias("location"),
+                    F.struct(F.col("_veh").alias("vehicle_count"), F.col("_speed").alias("avg_speed_kmh"),
+                             F.col("_occ").alias("occupancy_percentage")).alias("measurements")))
 
 
 def zone_at_time(rows: DataFrame, registry: DataFrame, key: str = "sensor_id",

@@ -120,7 +120,12 @@ def incident_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch form of device parsing, for jobs that only read positions."""
+    """The positions archive of the device stream, brought up to date first."""
+    return parse_device_messages(spark, data_dir)
+
+
+def device_positions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows computed in one batch job from the raw messages."""
     return dv.device_positions(table(spark, data_dir, "device_messages"))
 
 

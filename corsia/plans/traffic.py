@@ -13,7 +13,19 @@ NOW = "2025-03-17T00:00:00Z"
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, deduplicated, zoned readings (the rows sensor ingestion archives)."""
+    """The clean reading archive: valid, deduplicated, zoned and partitioned by day.
+
+    The ingestion stream is brought up to date first; it only processes what
+    landed since its last run, so downstream jobs read one shared table instead
+    of validating and deduplicating the raw feed again.
+    """
+    from corsia.plans.ingest import ingest_sensor_readings
+
+    return ingest_sensor_readings(spark, data_dir)
+
+
+def clean_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows computed in one batch job from the raw feed."""
     return tr.clean_readings(table(spark, data_dir, "sensor_readings"),
                              table(spark, data_dir, "sensor_updates"))
 

@@ -18,7 +18,7 @@ from tests.oracle import rows_of
 
 def test_ingest_stream_equals_batch(spark, small_dir):
     streamed = ingest.ingest_sensor_readings(spark, small_dir)
-    assert rows_of(streamed.collect()) == rows_of(traffic.clean(spark, small_dir).collect())
+    assert rows_of(streamed.collect()) == rows_of(traffic.clean_batch(spark, small_dir).collect())
 
 
 def test_valid_and_quarantined_partition_the_deliveries(spark, small_dir):
@@ -31,7 +31,7 @@ def test_valid_and_quarantined_partition_the_deliveries(spark, small_dir):
 
 def test_device_stream_equals_batch_and_partitions_input(spark, small_dir):
     streamed = ingest.parse_device_messages(spark, small_dir)
-    batch = ingest.device_positions(spark, small_dir)
+    batch = ingest.device_positions_batch(spark, small_dir)
     assert rows_of(streamed.collect()) == rows_of(batch.collect())
     checked_ok = (table(spark, small_dir, "device_messages").count()
                   - ingest.quarantine_device_messages(spark, small_dir).count())
