@@ -25,11 +25,20 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, table: str, keys: list
     """Append the rows whose key is not yet in ``table``.
 
     Replaying the same rows adds nothing, so a micro-batch rerun after a crash
-    is harmless.  When the partition columns are part of ``keys`` the lookup
-    reads only the partitions the rows fall in.
+    is harmless.  When the table is partitioned and the partition columns are
+    part of ``keys``, the stored keys are first narrowed to the partitions the
+    new rows fall in by a broadcast semi-join, so dynamic partition pruning
+    reads only those partitions instead of the whole archive.
     """
     existing = read_if_exists(spark, table)
-    fresh = rows if existing is None else rows.join(existing.select(*keys), keys, "left_anti")
+    if existing is None:
+        fresh = rows
+    else:
+        stored = existing.select(*keys)
+        if partition_by and set(partition_by) <= set(keys):
+            touched = rows.select(*partition_by).distinct()
+            stored = stored.join(F.broadcast(touched), partition_by, "left_semi")
+        fresh = rows.join(stored, keys, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -267,7 +267,7 @@ def zone_history(windows: DataFrame, zone: str, start, end) -> DataFrame:
                          & (F.col("window_start") < end))
 
 
-def speed_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+def speed_quantiles(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 85th percentile of speed per zone and hour.
 
     ``percentile_approx`` merges per-task summaries, so a busy zone is split

@@ -258,3 +258,31 @@ FROM checked WHERE reason IS NULL GROUP BY feed, device_id, ts"""
 
 QUARANTINE_DEVICE_MESSAGES_SQL = DEVICE_CHECKED_SQL + """
 SELECT topic, msg_partition, msg_offset, payload, reason FROM checked WHERE reason IS NOT NULL"""
+
+
+def _feeds_sql() -> str:
+    body = DEVICE_CHECKED_SQL.strip()
+    assert body.startswith("WITH ")
+    return _clean_sql() + ",\n" + body[len("WITH "):] + """, positions AS (
+  SELECT feed, device_id, ts, arg_min(lat, received_at) AS lat, arg_min(lon, received_at) AS lon,
+         arg_min(speed_kmh, received_at) AS speed_kmh, arg_min(zone_id, received_at) AS zone_id,
+         arg_min(mode, received_at) AS mode
+  FROM checked WHERE reason IS NULL GROUP BY feed, device_id, ts
+), feeds AS (
+  SELECT 'sensor' AS feed, sensor_id AS source_id, "timestamp" AS ts, zone_id,
+         avg_speed_kmh AS speed_kmh, vehicle_count, lat, lon, NULL::VARCHAR AS mode FROM clean
+  UNION ALL
+  SELECT feed, device_id, ts, zone_id, speed_kmh, NULL::BIGINT, lat, lon, mode FROM positions
+)"""
+
+
+UNIFY_TRAFFIC_FEEDS_SQL = _feeds_sql() + """
+SELECT feed, source_id, ts, zone_id, speed_kmh, vehicle_count, lat, lon FROM feeds"""
+
+MULTI_FEED_ZONE_STATS_SQL = _feeds_sql() + """
+SELECT zone_id, time_bucket(INTERVAL 5 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       feed, count(*) AS obs_count, avg(speed_kmh) AS avg_speed, stddev_samp(speed_kmh) AS speed_stddev
+FROM feeds
+WHERE zone_id IS NOT NULL AND speed_kmh IS NOT NULL
+  AND NOT (feed = 'mobile' AND coalesce(mode IN ('walk', 'bike'), false))
+GROUP BY ALL"""
