@@ -8,46 +8,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corsia.functions.time import add_seconds, utc_hour, utc_month, utc_weekday
-from corsia.operators.joins import count_overlapping, latest_within
+from corsia.operators.joins import count_overlapping, latest_within, maybe_broadcast
 
 SLOT_S = 300
 WEEK_SLOTS = 2016
 
 
+def _slots(start, end, slot_s: int) -> F.Column:
+    last = add_seconds(end, -slot_s)
+    return F.sequence(start, last, F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(slot_s)))
+
+
 def slot_grid(zones: DataFrame, start, end, slot_s: int = SLOT_S) -> DataFrame:
     """Every zone times every slot start in ``[start, end)``.
 
     Each zone row generates its own slots with ``sequence`` and ``explode``, so
     the grid is built in parallel without a join.
     """
-    last = add_seconds(end, -slot_s)
-    slots = F.sequence(start, last, F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(slot_s)))
-    return zones.select("zone_id", F.explode(slots).alias("window_start"))
+    return zones.select("zone_id", F.explode(_slots(start, end, slot_s)).alias("window_start"))
+
+
+def slot_starts(spark, start, end, slot_s: int = SLOT_S) -> DataFrame:
+    """The slot starts of ``[start, end)`` alone: one row per slot, whatever the zones."""
+    return spark.range(1).select(F.explode(_slots(start, end, slot_s)).alias("window_start"))
 
 
-def forecast_features(grid: DataFrame, indexed: DataFrame, weather: DataFrame,
+def forecast_features(grid: DataFrame, slots: DataFrame, indexed: DataFrame, weather: DataFrame,
                       events: DataFrame, slot_s: int = SLOT_S) -> DataFrame:
     """History, weather, event and calendar features per grid cell, with 15 and 30 minute targets.
 
     Lags and leads count grid slots, not rows with data, because the grid is
     complete.  A zone's series is bounded by the grid span, so ordering it per
-    zone stays small whatever the volume of readings.
+    zone stays small whatever the volume of readings.  Weather is city-wide, so
+    it is looked up once per slot and joined to the grid by slot.
     """
     ci = indexed.select("zone_id", "window_start", F.col("congestion_index").alias("ci"))
-    cells = (grid.join(ci, ["zone_id", "window_start"], "left")
-             .withColumn("window_end", add_seconds("window_start", slot_s)))
     w = Window.partitionBy("zone_id").orderBy("window_start")
-    hist = cells.select(
-        "zone_id", "window_start", "window_end", "ci",
+    hist = grid.join(ci, ["zone_id", "window_start"], "left").select(
+        "zone_id", "window_start", "ci",
         F.lag("ci", 1).over(w).alias("ci_lag1"), F.lag("ci", 2).over(w).alias("ci_lag2"),
         F.lag("ci", 3).over(w).alias("ci_lag3"), F.lag("ci", WEEK_SLOTS).over(w).alias("ci_week_ago"),
         F.lead("ci", 3).over(w).alias("target_15"), F.lead("ci", 6).over(w).alias("target_30"))
-    obs = weather.select("observed_at", "rain_mm")
-    with_rain = latest_within(hist, obs, ["zone_id", "window_start"], "window_end", "observed_at",
-                              ["rain_mm"], 900).drop("observed_at")
-    flagged = count_overlapping(with_rain, ["zone_id", "window_start"], "zone_id", "window_start",
-                                "window_end", events, "zone_id", "starts_at", "ends_at", "event_id")
-    return flagged.select(
+    ends = slots.withColumn("window_end", add_seconds("window_start", slot_s))
+    rain = latest_within(ends, weather.select("observed_at", "rain_mm"), ["window_start"],
+                         "window_end", "observed_at", ["rain_mm"], 900).select("window_start", "rain_mm")
+    cells = grid.withColumn("window_end", add_seconds("window_start", slot_s))
+    flags = count_overlapping(cells, ["zone_id", "window_start"], "zone_id", "window_start",
+                              "window_end", events, "zone_id", "starts_at", "ends_at", "event_id")
+    out = (hist.join(maybe_broadcast(rain), "window_start", "left")
+           .join(flags.select("zone_id", "window_start", "overlap_count"), ["zone_id", "window_start"],
+                 "left"))
+    return out.select(
         "zone_id", "window_start", "ci", "ci_lag1", "ci_lag2", "ci_lag3", "ci_week_ago",
         utc_hour("window_start").alias("hour"), utc_weekday("window_start").alias("weekday"),
         utc_month("window_start").alias("month"), "rain_mm",

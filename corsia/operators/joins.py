@@ -73,10 +73,9 @@ def latest_within(left: DataFrame, obs: DataFrame, left_keys: list[str], left_ti
     hits = (probes.join(ob, "_bucket")
             .where((F.col("_obs_time") <= t) & (F.col("_obs_time") >= add_seconds(t, -tolerance_s)))
             .groupBy(*left_keys)
-            .agg(F.max_by(F.struct(F.col("_obs_time"), *cols), F.col("_obs_time")).alias("_hit")))
-    picked = hits.select(*left_keys, F.col("_hit._obs_time").alias(obs_time),
-                         *[F.col(f"_hit.{c}").alias(c) for c in cols])
-    return left.join(picked, left_keys, "left")
+            .agg(F.max("_obs_time").alias(obs_time),
+                 *[F.max_by(c, F.col("_obs_time")).alias(c) for c in cols]))
+    return left.join(hits, left_keys, "left")
 
 
 def count_overlapping(left: DataFrame, left_keys: list[str], zone: str, start: str, end: str,

@@ -41,9 +41,10 @@ def flag_special_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_features(spark: SparkSession, data_dir: str, start: str = GRID_START,
                       end: str = GRID_END) -> DataFrame:
-    grid = fc.slot_grid(table(spark, data_dir, "zones"), utc_instant(start), utc_instant(end))
-    return fc.forecast_features(grid, indexed(spark, data_dir), weather(spark, data_dir),
-                                table(spark, data_dir, "special_events"))
+    lo, hi = utc_instant(start), utc_instant(end)
+    grid = fc.slot_grid(table(spark, data_dir, "zones"), lo, hi)
+    return fc.forecast_features(grid, fc.slot_starts(spark, lo, hi), indexed(spark, data_dir),
+                                weather(spark, data_dir), table(spark, data_dir, "special_events"))
 
 
 def forecast_arima(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
