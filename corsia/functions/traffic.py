@@ -1,11 +1,11 @@
-"""The traffic design's rules as column expressions."""
+"""Traffic rules as column expressions: sensor keys, congestion alerts and index."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Congestion rule of the design: mean speed under 20 km/h with a spread over
+# Congestion rule: a window with mean speed under 20 km/h and a spread over
 # 10 km/h raises an alert; under 10 km/h it is severe.
 SLOW_KMH = 20.0
 SPREAD_KMH = 10.0

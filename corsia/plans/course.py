@@ -101,7 +101,7 @@ def csv_roundtrip_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, folder)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected results of the jobs above, as DuckDB SQL.
 SEGMENT_BALANCE_STATS_SQL = """
 SELECT c_mktsegment, count(*) AS customer_count, avg(c_acctbal) AS avg_balance,
        max(c_acctbal) AS max_balance, min(c_acctbal) AS min_balance, sum(c_acctbal) AS sum_balance

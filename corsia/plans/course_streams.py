@@ -57,7 +57,7 @@ def matrix_vector_product(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("i").alias("node_id"), "x")
 
 
-# Reference SQL (DuckDB).
+# Expected results, as DuckDB SQL.
 PM10_PARSED_SQL = """
 WITH f AS (
   SELECT string_split(line, ',') AS p FROM pm10_lines

@@ -78,7 +78,7 @@ def forecast_blend(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
     return blended(spark, data_dir, cutoff, weight).select("zone_id", "next_15min", "next_30min")
 
 
-# Reference SQL (DuckDB).
+# Expected results, as DuckDB SQL.
 def _windows_sql() -> str:
     from corsia.plans.traffic import INDEXED_SQL
 

@@ -104,7 +104,7 @@ def score_unsold_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.load_model(path).transform(rows).select(KEY, "prediction")
 
 
-# Reference SQL (DuckDB).
+# Expected results, as DuckDB SQL.
 HOUSE_LABELLED_SQL = """
 WITH l AS (
   SELECT DISTINCT * FROM house_sales

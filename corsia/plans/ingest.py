@@ -173,7 +173,7 @@ def approx_active_devices(spark: SparkSession, data_dir: str, lg_config_k: int =
                  .cast("double").alias("approx_devices")))
 
 
-# Reference SQL (DuckDB).
+# Expected results, as DuckDB SQL.
 def _clean_sql() -> str:
     from corsia.plans.traffic import CLEAN_READINGS_SQL
 

@@ -121,7 +121,7 @@ def count_distinct_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_per_scope(clean(spark, data_dir), "day", "sensor_id", "sensors")
 
 
-# Reference SQL (DuckDB) for the clean reading table the jobs above start from.
+# Expected results as DuckDB SQL, starting from the clean reading table.
 CLEAN_READINGS_SQL = """
 WITH reg AS (
   SELECT DISTINCT upper(trim(sensor_id)) AS sensor_id, updated_at, zone_id FROM sensor_updates
