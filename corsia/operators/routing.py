@@ -14,12 +14,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corsia.operators.joins import maybe_broadcast
+from corsia.operators.joins import at_most, maybe_broadcast
 
 
 def cheapest_edges(edges: DataFrame) -> DataFrame:
     """One edge per (src, dst): the cheapest of parallel and repeated segments."""
-    return edges.groupBy("src", "dst").agg(F.min("cost").alias("cost"))
+    return (edges.groupBy("src", "dst").agg(F.min("cost").alias("cost"))
+            .select("src", "dst", "cost", F.lit(1).alias("hops"), F.col("src").alias("last")))
+
+
+def with_two_hop_shortcuts(graph: DataFrame, max_growth: float = 4.0) -> DataFrame:
+    """The graph plus, per node pair, its cheapest two-segment path as one shortcut edge.
+
+    Every shortcut is a real path with its true cost, segment count and last
+    node before the destination, so least costs are unchanged while the
+    rounds needed to reach them halve.  The shortcuts are added only when they
+    number at most ``max_growth`` times the edges (a bounded count checks it).
+    """
+    a, b = graph.alias("a"), graph.alias("b")
+    two = (a.join(b, F.col("a.dst") == F.col("b.src"))
+           .where(F.col("a.src") != F.col("b.dst"))
+           .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"),
+                   (F.col("a.cost") + F.col("b.cost")).alias("cost"), F.lit(2).alias("hops"),
+                   F.col("a.dst").alias("last"))
+           .groupBy("src", "dst").agg(F.min(F.struct("cost", "hops", "last")).alias("_p"))
+           .select("src", "dst", "_p.cost", "_p.hops", "_p.last"))
+    edges = graph.count()
+    if not at_most(two, int(max_growth * max(edges, 1))):
+        return graph
+    both = graph.unionByName(two)
+    return (both.groupBy("src", "dst").agg(F.min(F.struct("cost", "hops", "last")).alias("_p"))
+            .select("src", "dst", "_p.cost", "_p.hops", "_p.last"))
 
 
 def _best(rows: DataFrame) -> DataFrame:
@@ -29,7 +54,8 @@ def _best(rows: DataFrame) -> DataFrame:
 
 
 def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None = None,
-                   max_rounds: int = 10_000, checkpoint_every: int = 4) -> DataFrame:
+                   max_rounds: int = 10_000, checkpoint_every: int = 4,
+                   shortcuts: bool = True) -> DataFrame:
     """``(origin, destination, travel_s, hops, prev_node)`` for every node reachable from an origin.
 
     ``edges(src, dst, cost)`` with positive costs; ``origins(node)``.  The
@@ -37,8 +63,12 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None
     """
     spark = edges.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graph = maybe_broadcast(cheapest_edges(edges).select(
-        F.col("src").alias("_src"), F.col("dst").alias("_dst"), F.col("cost").alias("_ecost")))
+    graph = cheapest_edges(edges).checkpoint()
+    if shortcuts:
+        graph = with_two_hop_shortcuts(graph).checkpoint()
+    graph = maybe_broadcast(graph.select(
+        F.col("src").alias("_src"), F.col("dst").alias("_dst"), F.col("cost").alias("_ecost"),
+        F.col("hops").alias("_ehops"), F.col("last").alias("_elast")))
     start = origins.select(F.col("node").alias("origin"), F.col("node"),
                            F.lit(0.0).alias("cost"), F.lit(0).alias("hops"),
                            F.lit(None).cast("long").alias("prev")).distinct()
@@ -49,7 +79,8 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None
         cand = (frontier.join(graph, F.col("node") == F.col("_src"))
                 .select("origin", F.col("_dst").alias("node"),
                         (F.col("cost") + F.col("_ecost")).alias("cost"),
-                        (F.col("hops") + 1).alias("hops"), F.col("node").alias("prev")))
+                        (F.col("hops") + F.col("_ehops")).alias("hops"),
+                        F.col("_elast").alias("prev")))
         best = _best(cand)
         merged = state.alias("s").join(best.alias("c"), ["origin", "node"], "full_outer")
         better = F.col("s.cost").isNull() | (F.col("c.cost") < F.col("s.cost"))
