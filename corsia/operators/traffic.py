@@ -83,15 +83,28 @@ def quarantined(checked: DataFrame) -> DataFrame:
             .select("sensor_id", "timestamp", "received_at", "reason"))
 
 
+def delivery_order(received_at: str = "received_at") -> F.Column:
+    """Order of deliveries of one reading: earliest first, then the most complete.
+
+    Packed into one long (microseconds times 8 plus three missing-field bits),
+    so ``min_by`` keeps fixed-width buffers and the choice among equally early
+    deliveries is the same on every run.
+    """
+    missing = lambda c, w: F.col(c).isNull().cast("long") * w
+    return (F.unix_micros(F.col(received_at)) * 8 + missing("location", 4)
+            + missing("measurements.vehicle_count", 2) + missing("measurements.occupancy_percentage", 1))
+
+
 def earliest_delivery(valid: DataFrame) -> DataFrame:
     """One row per (sensor key, timestamp): the delivery received first.
 
-    Each field is taken with ``min_by`` on ``received_at``, so every buffer is
-    fixed-width and the deduplication runs as a hash aggregate with a partial
-    step before the shuffle.  Repeats carry equal measurements and location.
+    Each field is taken with ``min_by`` on one packed ordering key, so every
+    buffer is fixed-width and the deduplication runs as a hash aggregate with a
+    partial step before the shuffle.
     """
-    first = lambda c: F.min_by(c, F.col("received_at"))
-    return (valid.groupBy("_key", "timestamp")
+    ordered = valid.withColumn("_order", delivery_order())
+    first = lambda c: F.min_by(c, F.col("_order"))
+    return (ordered.groupBy("_key", "timestamp")
             .agg(F.min("received_at").alias("received_at"),
                  first(F.col("location").isNull()).alias("_no_loc"),
                  first(F.col("location.lat")).alias("_lat"), first(F.col("location.lon")).alias("_lon"),

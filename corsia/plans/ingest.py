@@ -250,10 +250,10 @@ WITH v AS (
 )"""
 
 PARSE_DEVICE_MESSAGES_SQL = DEVICE_CHECKED_SQL + """
-SELECT feed, device_id, ts, arg_min(lat, received_at) AS lat, arg_min(lon, received_at) AS lon,
-       arg_min(speed_kmh, received_at) AS speed_kmh, arg_min(zone_id, received_at) AS zone_id,
-       arg_min(line, received_at) AS line, arg_min(passengers, received_at) AS passengers,
-       arg_min(mode, received_at) AS mode, min(received_at) AS received_at
+SELECT feed, device_id, ts, arg_min_null(lat, received_at) AS lat, arg_min_null(lon, received_at) AS lon,
+       arg_min_null(speed_kmh, received_at) AS speed_kmh, arg_min_null(zone_id, received_at) AS zone_id,
+       arg_min_null(line, received_at) AS line, arg_min_null(passengers, received_at) AS passengers,
+       arg_min_null(mode, received_at) AS mode, min(received_at) AS received_at
 FROM checked WHERE reason IS NULL GROUP BY feed, device_id, ts"""
 
 QUARANTINE_DEVICE_MESSAGES_SQL = DEVICE_CHECKED_SQL + """
@@ -264,9 +264,9 @@ def _feeds_sql() -> str:
     body = DEVICE_CHECKED_SQL.strip()
     assert body.startswith("WITH ")
     return _clean_sql() + ",\n" + body[len("WITH "):] + """, positions AS (
-  SELECT feed, device_id, ts, arg_min(lat, received_at) AS lat, arg_min(lon, received_at) AS lon,
-         arg_min(speed_kmh, received_at) AS speed_kmh, arg_min(zone_id, received_at) AS zone_id,
-         arg_min(mode, received_at) AS mode
+  SELECT feed, device_id, ts, arg_min_null(lat, received_at) AS lat, arg_min_null(lon, received_at) AS lon,
+         arg_min_null(speed_kmh, received_at) AS speed_kmh, arg_min_null(zone_id, received_at) AS zone_id,
+         arg_min_null(mode, received_at) AS mode
   FROM checked WHERE reason IS NULL GROUP BY feed, device_id, ts
 ), feeds AS (
   SELECT 'sensor' AS feed, sensor_id AS source_id, "timestamp" AS ts, zone_id,

@@ -128,7 +128,10 @@ WITH reg AS (
 ), known AS (SELECT DISTINCT sensor_id FROM reg),
 delivered AS (
   SELECT upper(trim(r.sensor_id)) AS sensor_id, r."timestamp" AS ts, r.location, r.measurements,
-         r.received_at
+         r.received_at,
+         epoch_us(r.received_at) * 8 + (r.location IS NULL)::BIGINT * 4
+           + (r.measurements.vehicle_count IS NULL)::BIGINT * 2
+           + (r.measurements.occupancy_percentage IS NULL)::BIGINT AS delivery_order
   FROM sensor_readings r
   WHERE r."timestamp" IS NOT NULL
     AND r."timestamp" >= TIMESTAMPTZ '2020-01-01 00:00:00+00'
@@ -139,7 +142,8 @@ delivered AS (
          OR r.measurements.occupancy_percentage BETWEEN 0 AND 100)
 ), first_delivery AS (
   SELECT sensor_id, ts, min(received_at) AS received_at,
-         arg_min(location, received_at) AS location, arg_min(measurements, received_at) AS m
+         arg_min_null(location, delivery_order) AS location,
+         arg_min_null(measurements, delivery_order) AS m
   FROM delivered GROUP BY sensor_id, ts
 ), clean AS (
   SELECT f.sensor_id, f.ts AS "timestamp",

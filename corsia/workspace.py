@@ -14,6 +14,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 _ROOT_KEY = "spark.checkpoint.dir"
+# Version of the durable store layout and of the rules that fill it.  Raising
+# it starts new archives and checkpoints instead of resuming ones written by
+# jobs with different rules.
+STORE_VERSION = 3
 _roots: dict[str, str] = {}
 
 
@@ -50,7 +54,7 @@ def store_dir(spark: SparkSession, job: str, source: str) -> str:
     source resumes where the last one stopped instead of starting over.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_root(spark)}/corsia/stores/{job}/{tag}"
+    return f"{shared_root(spark)}/corsia/stores/v{STORE_VERSION}/{job}/{tag}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
