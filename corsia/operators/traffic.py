@@ -292,3 +292,24 @@ def speed_quantiles(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reading_count"), q.alias("_q"))
             .select("zone_id", "hour_start", "reading_count",
                     F.col("_q")[0].alias("p50_speed"), F.col("_q")[1].alias("p85_speed")))
+
+
+def feed_health(checked: DataFrame, late_s: int = 600) -> DataFrame:
+    """Per sensor key: deliveries, valid and rejected ones by reason, re-deliveries, late arrivals.
+
+    One aggregation with conditional counts; the distinct valid readings per
+    sensor come from a second, partially combined count.
+    """
+    ok = F.col("reason").isNull()
+    late = ok & (F.unix_micros("received_at") - F.unix_micros("timestamp") > late_s * 1_000_000)
+    per = checked.groupBy(F.col("_key").alias("sensor_id")).agg(
+        F.count(F.lit(1)).alias("delivered"), F.count_if(ok).alias("valid"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in
+          ("bad_timestamp", "unknown_sensor", "bad_speed", "bad_occupancy")],
+        F.count_if(late).alias("late"),
+        F.max(F.when(ok, F.col("timestamp"))).alias("last_valid_timestamp"))
+    distinct = (checked.where(ok).select("_key", "timestamp").distinct()
+                .groupBy(F.col("_key").alias("sensor_id")).agg(F.count(F.lit(1)).alias("_readings")))
+    return (per.join(distinct, "sensor_id", "left")
+            .withColumn("redelivered", F.col("valid") - F.coalesce("_readings", F.lit(0)))
+            .drop("_readings"))

@@ -39,3 +39,13 @@ def incident_current(reports: DataFrame) -> DataFrame:
     return (out.withColumn("category", F.lower(F.trim("category")))
             .select("report_id", "version", "reported_at", "updated_at", "zone_id", "category",
                     "severity", "status", "source", "description", "versions"))
+
+
+def zone_incident_summary(current: DataFrame) -> DataFrame:
+    """Per zone: incidents still open or confirmed, their worst severity, and closed ones."""
+    live = F.lower(F.trim("status")).isin("open", "confirmed")
+    return current.groupBy("zone_id").agg(
+        F.count_if(live).alias("open_incidents"),
+        F.max(F.when(live, F.col("severity"))).alias("max_open_severity"),
+        F.count_if(~live).alias("closed_incidents"),
+        F.max("updated_at").alias("last_update"))

@@ -286,3 +286,22 @@ FROM feeds
 WHERE zone_id IS NOT NULL AND speed_kmh IS NOT NULL
   AND NOT (feed = 'mobile' AND coalesce(mode IN ('walk', 'bike'), false))
 GROUP BY ALL"""
+
+
+def zone_incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and closed incidents per zone from the current incident table."""
+    return vs.zone_incident_summary(incident_current_state(spark, data_dir))
+
+
+ZONE_INCIDENT_SUMMARY_SQL = """
+WITH cur AS (
+  SELECT report_id, arg_max(zone_id, version) AS zone_id, arg_max(status, version) AS status,
+         arg_max(severity, version) AS severity, arg_max(updated_at, version) AS updated_at
+  FROM (SELECT DISTINCT * FROM incident_reports) GROUP BY report_id
+)
+SELECT zone_id,
+       count(*) FILTER (WHERE lower(trim(status)) IN ('open', 'confirmed')) AS open_incidents,
+       max(CASE WHEN lower(trim(status)) IN ('open', 'confirmed') THEN severity END) AS max_open_severity,
+       count(*) FILTER (WHERE lower(trim(status)) NOT IN ('open', 'confirmed')) AS closed_incidents,
+       max(updated_at) AS last_update
+FROM cur GROUP BY zone_id"""

@@ -276,3 +276,39 @@ SELECT sensor_id, "timestamp", location.lat AS lat, location.lon AS lon,
        measurements.vehicle_count AS vehicle_count, measurements.avg_speed_kmh AS vehicle_speed,
        measurements.occupancy_percentage AS occupancy_percentage, received_at
 FROM sensor_readings"""
+
+
+def sensor_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery quality per sensor: what arrives, what is rejected and why, what repeats or is late."""
+    checked = tr.with_rejection_reason(table(spark, data_dir, "sensor_readings"),
+                                       table(spark, data_dir, "sensor_updates"))
+    return tr.feed_health(checked).select(
+        "sensor_id", "delivered", "valid", "bad_timestamp", "unknown_sensor", "bad_speed",
+        "bad_occupancy", "redelivered", "late", "last_valid_timestamp")
+
+
+SENSOR_FEED_HEALTH_SQL = """
+WITH known AS (SELECT DISTINCT upper(trim(sensor_id)) AS k FROM sensor_updates),
+c AS (
+  SELECT upper(trim(sensor_id)) AS sensor_id, "timestamp", received_at,
+    CASE WHEN "timestamp" IS NULL OR "timestamp" < TIMESTAMPTZ '2020-01-01 00:00:00+00'
+              OR "timestamp" > received_at THEN 'bad_timestamp'
+         WHEN upper(trim(sensor_id)) NOT IN (SELECT k FROM known) THEN 'unknown_sensor'
+         WHEN measurements.avg_speed_kmh IS NULL
+              OR NOT (measurements.avg_speed_kmh BETWEEN 0 AND 200) THEN 'bad_speed'
+         WHEN measurements.occupancy_percentage IS NOT NULL
+              AND NOT (measurements.occupancy_percentage BETWEEN 0 AND 100) THEN 'bad_occupancy'
+    END AS reason
+  FROM sensor_readings
+)
+SELECT sensor_id, count(*) AS delivered, count(*) FILTER (WHERE reason IS NULL) AS valid,
+       count(*) FILTER (WHERE reason = 'bad_timestamp') AS bad_timestamp,
+       count(*) FILTER (WHERE reason = 'unknown_sensor') AS unknown_sensor,
+       count(*) FILTER (WHERE reason = 'bad_speed') AS bad_speed,
+       count(*) FILTER (WHERE reason = 'bad_occupancy') AS bad_occupancy,
+       count(*) FILTER (WHERE reason IS NULL)
+         - count(DISTINCT CASE WHEN reason IS NULL THEN "timestamp" END) AS redelivered,
+       count(*) FILTER (WHERE reason IS NULL AND epoch_us(received_at) - epoch_us("timestamp") > 600000000)
+         AS late,
+       max(CASE WHEN reason IS NULL THEN "timestamp" END) AS last_valid_timestamp
+FROM c GROUP BY sensor_id"""
