@@ -1,5 +1,6 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,10 +23,11 @@ def spark():
                .config("spark.driver.memory", "6g"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        from corsia.workspace import use_root
+    from corsia.workspace import shared_root, use_root
 
-        use_root(session, tempfile.mkdtemp(prefix="corsia-test-"))
+    # Each test session gets its own folder under the shared root, so streams
+    # start from nothing instead of resuming archives of an earlier session.
+    use_root(session, f"{shared_root(session)}/tests-{uuid.uuid4().hex}")
     yield session
 
 
