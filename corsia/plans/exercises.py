@@ -1,4 +1,4 @@
-"""Course exercises on the traffic tables: PM10 text lines and the road-graph matrix product."""
+"""Exercises on the traffic tables: PM10 text lines and the road-graph matrix-vector product."""
 
 from __future__ import annotations
 

@@ -5,14 +5,14 @@ import io
 
 import pytest
 
-from corsia.plans import churn, course, course_streams, forecasting, houses, ingest, stores, traffic
+from corsia.plans import churn, course, exercises, forecasting, houses, ingest, stores, traffic
 
 JOBS = [traffic.zone_window_stats, traffic.congestion_index, traffic.zone_congestion_ranking,
         traffic.current_zone_state_rows, traffic.alert_notifications, traffic.assign_reading_zone,
         traffic.approx_speed_quantiles, stores.hourly_zone_rollup, forecasting.attach_weather,
         forecasting.flag_special_events, forecasting.forecast_features, forecasting.forecast_arima,
         course.sorted_customers, course.balance_rank_in_segment, course.parts_above_mean_price,
-        course_streams.matrix_vector_product, course_streams.parse_pm10_lines,
+        exercises.matrix_vector_product, exercises.parse_pm10_lines,
         ingest.multi_feed_zone_stats, ingest.approx_active_devices, ingest.sensor_registry_current,
         churn.churn_feature_prep, houses.house_list_price_metrics]
 
