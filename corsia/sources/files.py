@@ -39,7 +39,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               mode: str = "errorifexists") -> None:
-    """Headed CSV folder; ``single_file`` makes the last stage one task and one file."""
+    """Headed CSV folder; ``single_file`` makes the last stage one task and one file.
+
+    Nulls are written as empty fields and read back as null; an empty string
+    reads back as null as well, since CSV has one spelling for both.
+    """
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).option("header", True).option("escape", '"')
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
