@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corsia.operators.joins import maybe_broadcast
 from corsia.operators.routing import cheapest_paths
 from corsia.plans.common import table
 
@@ -38,15 +37,10 @@ def live_route_times(spark: SparkSession, data_dir: str, now: str = NOW) -> Data
     ``delay_ratio`` is live over free-flow time.
     """
     from corsia.plans.traffic import current_zone_state_rows
+    from corsia.streaming.routes import live_edges
 
-    current = maybe_broadcast(current_zone_state_rows(spark, data_dir, now)
-                              .where(F.col("avg_speed") > 0)
-                              .select("zone_id", F.col("avg_speed").alias("_live")))
-    seg = _segments(spark, data_dir).join(current, "zone_id", "left")
-    speed = F.least(F.col("speed_limit_kmh").cast("double"),
-                    F.coalesce(F.col("_live"), F.col("speed_limit_kmh").cast("double")))
-    edges = seg.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
-                       (F.col("length_m") / (speed / 3.6)).alias("cost"))
+    current = current_zone_state_rows(spark, data_dir, now).select("zone_id", "avg_speed")
+    edges = live_edges(table(spark, data_dir, "road_segments"), current)
     live = cheapest_paths(edges, _hubs(spark))
     free = cheapest_routes(spark, data_dir).select("origin", "destination",
                                                    F.col("travel_s").alias("free_flow_s"))

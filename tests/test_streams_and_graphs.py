@@ -178,3 +178,31 @@ def test_house_regressors_keep_their_laws(spark, small_dir):
     assert set(out) == {"linear", "tree"}
     for r in out.values():
         assert r.rmse >= r.mae >= 0
+
+
+def test_route_refresh_follows_finished_windows(spark, scratch):
+    import datetime as dt
+
+    from corsia.streaming.routes import latest_routes, start_route_refresh
+    utc = dt.timezone.utc
+    t = lambda s: dt.datetime.fromisoformat(s).replace(tzinfo=utc)
+    # A made-up three-node road: 1 -> 2 -> 3 in zone A, and a direct 1 -> 3 in zone B.
+    seg = spark.createDataFrame([(1, 1, 2, 500.0, 50, "A"), (2, 2, 3, 500.0, 50, "A"),
+                                 (3, 1, 3, 1500.0, 50, "B")],
+                                "segment_id long, from_node long, to_node long, length_m double, speed_limit_kmh int, zone_id string")
+    hubs = spark.createDataFrame([(1,)], "node long")
+    schema = "zone_id string, window_start timestamp, window_end timestamp, avg_speed double"
+    land = f"{scratch}/final"
+    spark.createDataFrame([("A", t("2025-03-03T08:00:00"), t("2025-03-03T08:05:00"), 50.0)], schema) \
+        .write.parquet(f"{land}/b=1")
+    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(land)
+    args = (lambda: seg, hubs, f"{scratch}/speeds", f"{scratch}/routes", f"{scratch}/ck")
+    start_route_refresh(spark, stream(), *args).awaitTermination()
+    first = {r.destination: r.travel_s for r in latest_routes(spark, f"{scratch}/routes").collect()}
+    assert abs(first[3] - 72.0) < 1e-9
+    # Zone A slows to 10 km/h: the direct road through zone B becomes the faster one.
+    spark.createDataFrame([("A", t("2025-03-03T08:05:00"), t("2025-03-03T08:10:00"), 10.0)], schema) \
+        .write.parquet(f"{land}/b=2")
+    start_route_refresh(spark, stream(), *args).awaitTermination()
+    second = {r.destination: r.travel_s for r in latest_routes(spark, f"{scratch}/routes").collect()}
+    assert abs(second[3] - 108.0) < 1e-9 and abs(second[2] - 180.0) < 1e-9
