@@ -36,6 +36,7 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, table: str, keys: list
     else:
         stored = existing.select(*keys)
         if partition_by and set(partition_by) <= set(keys):
+            # One row per partition the batch touches (a few days), a bounded side.
             touched = rows.select(*partition_by).distinct()
             stored = stored.join(F.broadcast(touched), partition_by, "left_semi")
         fresh = rows.join(stored, keys, "left_anti")

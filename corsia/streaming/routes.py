@@ -55,5 +55,6 @@ def start_route_refresh(spark: SparkSession, final_windows: DataFrame,
 def latest_routes(spark: SparkSession, routes_path: str) -> DataFrame:
     """Routes of the most recent refresh."""
     routes = spark.read.parquet(routes_path)
+    # A global aggregate: exactly one row, so broadcasting it is bounded.
     last = routes.agg(F.max("batch_id").alias("batch_id"))
     return routes.join(F.broadcast(last), "batch_id").drop("batch_id")
