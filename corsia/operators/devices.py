@@ -54,7 +54,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     is_bus = F.col("topic") == BUS_TOPIC
     b, m = F.col("_b"), F.col("_m")
     bus_ts = F.try_to_timestamp(F.trim(b["ts"]))
-    mob_ts = F.timestamp_millis(F.trim(m["ts"]).try_cast("long"))
+    millis = F.trim(m["ts"]).try_cast("long")
+    # Years 1 to 9999 only: anything outside cannot be a timestamp and is missing.
+    mob_ts = F.when(millis.between(-62135596800000, 253402300799999), F.timestamp_millis(millis))
     fields = parsed.select(
         "topic", "msg_partition", "msg_offset", "payload", "received_at",
         F.when(is_bus, "bus").when(F.col("topic") == MOBILE_TOPIC, "mobile").alias("feed"),

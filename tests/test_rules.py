@@ -182,12 +182,14 @@ def test_device_message_reasons(spark):
         ("mobile-app", '{"user":"u1","ts":1741000000000,"pos":{"lat":0.0,"lon":0.0},"mode":"car"}'),
         ("mobile-app", '{"user":"u1","ts":1741000000000,"pos":{"lat":44.9,"lon":10.6},"speed":30,"mode":null}'),
         ("mobile-app", '{"user":"u1","ts":1741000000000,"speed":30}'),
-        ("mobile-app", "[1,2]")]
+        ("mobile-app", "[1,2]"),
+        ("mobile-app", '{"user":"u2","ts":99999999999999999,"pos":{"lat":44.9,"lon":10.6}}')]
     rows = [(tp, 0, i, ts("2025-03-03T08:00:01"), None, p) for i, (tp, p) in enumerate(payloads)]
     df = spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset long, received_at timestamp, msg_key string, payload string")
     out = parse_messages(df).orderBy("msg_offset").collect()
     assert [r.reason for r in out] == [None, "malformed", "malformed", "malformed", "missing_field",
-                                       "bad_position", None, "missing_field", "malformed"]
+                                       "bad_position", None, "missing_field", "malformed",
+                                       "missing_field"]
     assert out[0].speed_kmh == 12.5 and out[0].feed == "bus" and out[6].mode is None
 
 
