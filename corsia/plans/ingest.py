@@ -227,7 +227,9 @@ WITH v AS (
     CASE WHEN js IS NOT NULL THEN CASE feed WHEN 'bus' THEN js->>'$.bus_id' ELSE js->>'$.user' END END
       AS device_id,
     CASE WHEN js IS NOT NULL THEN CASE feed WHEN 'bus' THEN TRY_CAST(trim(js->>'$.ts') AS TIMESTAMPTZ)
-         ELSE epoch_ms(TRY_CAST(trim(js->>'$.ts') AS BIGINT)) END END AS ts,
+         ELSE epoch_ms(CASE WHEN TRY_CAST(trim(js->>'$.ts') AS BIGINT)
+              BETWEEN -62135596800000 AND 253402300799999
+              THEN TRY_CAST(trim(js->>'$.ts') AS BIGINT) END) END END AS ts,
     CASE WHEN js IS NOT NULL THEN TRY_CAST(trim(CASE feed WHEN 'bus' THEN js->>'$.lat'
          ELSE js->>'$.pos.lat' END) AS DOUBLE) END AS lat,
     CASE WHEN js IS NOT NULL THEN TRY_CAST(trim(CASE feed WHEN 'bus' THEN js->>'$.lon'
