@@ -134,11 +134,14 @@ def check_folds(df: DataFrame, folds: int = 3) -> None:
 
 
 def cross_validate(spark: SparkSession, train: DataFrame, features: list[str], estimator,
-                   grid: list[dict], folds: int = 3, seed: int = 42, parallelism: int = 8):
+                   grid: list[dict], folds: int = 3, seed: int = 42, parallelism: int = 1):
     """Grid search by k-fold cross-validation on AUC; returns the fitted CrossValidatorModel.
 
     ``train`` must carry the ``fold`` column.  The scaler is part of the
-    pipeline, so each fold fits its own.
+    pipeline, so each fold fits its own.  Fits run one after another by
+    default: each fit is already a distributed job, and fits launched from
+    several Python threads at once have been seen to fail intermittently in a
+    long-lived session.
     """
     pipeline = Pipeline(stages=feature_stages(features) + [estimator])
     builder = ParamGridBuilder()
