@@ -206,3 +206,19 @@ def test_route_refresh_follows_finished_windows(spark, scratch):
     start_route_refresh(spark, stream(), *args).awaitTermination()
     second = {r.destination: r.travel_s for r in latest_routes(spark, f"{scratch}/routes").collect()}
     assert abs(second[3] - 108.0) < 1e-9 and abs(second[2] - 180.0) < 1e-9
+
+
+def test_grid_search_matches_mllib_cross_validator(spark, small_dir):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.tuning import CrossValidator
+
+    train, _ = churn.sides(spark, small_dir)
+    train = ml.with_folds(train, "customer_id").persist()
+    grid = [{"maxDepth": d, "minInstancesPerNode": m} for d in (2, 4) for m in (1, 5)]
+    ours = ml.cross_validate(spark, train, churn.FEATURES, churn.tree(), grid)
+    est = churn.tree()
+    cv = CrossValidator(estimator=Pipeline(stages=ml.feature_stages(churn.FEATURES) + [est]),
+                        estimatorParamMaps=[{getattr(est, k): v for k, v in p.items()} for p in grid],
+                        evaluator=ml._auc_evaluator(), numFolds=3, foldCol="fold", parallelism=1)
+    theirs = cv.fit(train)
+    assert [round(x, 12) for x in ours.avgMetrics] == [round(x, 12) for x in theirs.avgMetrics]
