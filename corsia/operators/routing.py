@@ -55,7 +55,7 @@ def _best(rows: DataFrame) -> DataFrame:
 
 def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None = None,
                    max_rounds: int = 10_000, checkpoint_every: int = 4,
-                   shortcuts: bool = True) -> DataFrame:
+                   doublings: int = 1) -> DataFrame:
     """``(origin, destination, travel_s, hops, prev_node)`` for every node reachable from an origin.
 
     ``edges(src, dst, cost)`` with positive costs; ``origins(node)``.  The
@@ -64,7 +64,7 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None
     spark = edges.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     graph = cheapest_edges(edges).checkpoint()
-    if shortcuts:
+    for _ in range(doublings):
         graph = with_two_hop_shortcuts(graph).checkpoint()
     graph = maybe_broadcast(graph.select(
         F.col("src").alias("_src"), F.col("dst").alias("_dst"), F.col("cost").alias("_ecost"),
