@@ -66,6 +66,21 @@ def start_device_ingest(spark: SparkSession, messages: DataFrame, positions: str
     return _start(messages, handle, checkpoint, "device_ingest", available_now, interval)
 
 
+def archive_stream(spark: SparkSession, rows: DataFrame, archive: str, checkpoint: str,
+                   keys: list[str], partition_by: list[str], available_now: bool = True,
+                   interval: str = "1 minute", name: str = "archive") -> StreamingQuery:
+    """Append a stream to a partitioned archive once per key; returns the running query.
+
+    Rows repeated within a micro-batch collapse to one per key; rows whose key
+    is already archived are skipped, so replays and restarts add nothing.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_new_rows(spark, batch.dropDuplicates(keys), archive, keys, partition_by)
+
+    return _start(rows, handle, checkpoint, name, available_now, interval)
+
+
 def start_incident_archive(spark: SparkSession, reports: DataFrame, archive: str, checkpoint: str,
                            available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Append incident versions to an archive partitioned by day of ``updated_at``.
@@ -73,10 +88,6 @@ def start_incident_archive(spark: SparkSession, reports: DataFrame, archive: str
     Exact repeats collapse to one row per (report_id, version); late and
     out-of-order versions are kept as they come.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.dropDuplicates(["report_id", "version"])
-                .withColumn("day", utc_date("updated_at")))
-        append_new_rows(spark, rows, archive, ["day", "report_id", "version"], ["day"])
-
-    return _start(reports, handle, checkpoint, "incident_archive", available_now, interval)
+    rows = reports.withColumn("day", utc_date("updated_at"))
+    return archive_stream(spark, rows, archive, checkpoint, ["day", "report_id", "version"], ["day"],
+                          available_now, interval, "incident_archive")
