@@ -79,3 +79,22 @@ def start_alert_publisher(final_windows: DataFrame, path: str, checkpoint: str,
     writer = (alerts_of(final_windows).writeStream.queryName("alerts").outputMode("append")
               .format("parquet").option("path", path).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
+
+
+def start_ranking_publisher(spark: SparkSession, final_windows: DataFrame, zones, path: str,
+                            checkpoint: str, k: int = 5, available_now: bool = True,
+                            interval: str = "30 seconds") -> StreamingQuery:
+    """Publish the top ``k`` zones by congestion index for every window as it finishes.
+
+    All zones of a window close at the same watermark, so they arrive in the
+    same micro-batch and each batch can rank its own windows.  ``zones``
+    returns the zone table; each batch's ranking is written once under its id.
+    """
+    from corsia.operators.traffic import rank_zones, with_congestion_index
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(spark, rank_zones(with_congestion_index(batch, zones()), k), path, batch_id)
+
+    writer = (final_windows.writeStream.queryName("zone_ranking").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start()

@@ -222,3 +222,25 @@ def test_grid_search_matches_mllib_cross_validator(spark, small_dir):
                         evaluator=ml._auc_evaluator(), numFolds=3, foldCol="fold", parallelism=1)
     theirs = cv.fit(train)
     assert [round(x, 12) for x in ours.avgMetrics] == [round(x, 12) for x in theirs.avgMetrics]
+
+
+def test_ranking_publisher_ranks_each_finished_window(spark, scratch):
+    import datetime as dt
+
+    from corsia.streaming.windows import start_ranking_publisher
+    from corsia.operators.traffic import rank_zones, with_congestion_index
+    utc = dt.timezone.utc
+    t = lambda s: dt.datetime.fromisoformat(s).replace(tzinfo=utc)
+    zones = spark.createDataFrame([("A", 50.0), ("B", 50.0), ("C", 40.0)], "zone_id string, free_flow_kmh double")
+    schema = ("zone_id string, window_start timestamp, window_end timestamp, reading_count long, "
+              "avg_speed double, total_vehicles long, speed_stddev double")
+    rows = [("A", t("2025-03-03T08:00:00"), t("2025-03-03T08:05:00"), 2, 20.0, 5, 4.0),
+            ("B", t("2025-03-03T08:00:00"), t("2025-03-03T08:05:00"), 2, 30.0, 5, None),
+            ("C", t("2025-03-03T08:00:00"), t("2025-03-03T08:05:00"), 2, 10.0, 5, 2.0)]
+    df = spark.createDataFrame(rows, schema)
+    df.write.parquet(f"{scratch}/final")
+    stream = spark.readStream.schema(df.schema).parquet(f"{scratch}/final")
+    start_ranking_publisher(spark, stream, lambda: zones, f"{scratch}/rank", f"{scratch}/ck", k=2).awaitTermination()
+    got = sorted((r.rank, r.zone_id) for r in spark.read.parquet(f"{scratch}/rank").collect())
+    want = sorted((r.rank, r.zone_id) for r in rank_zones(with_congestion_index(df, zones), 2).collect())
+    assert got == want and [z for _, z in got] == ["C", "A"]
