@@ -38,7 +38,7 @@ def test_archive_lookup_prunes_day_partitions(spark, scratch):
     table = f"{scratch}/archive"
     base = spark.range(0, 3000).select((F.col("id") % 30).alias("day"), "id")
     base.write.partitionBy("day").parquet(table)
-    batch = spark.range(2990, 3010).select(F.lit(3).cast("long").alias("day"), "id")
+    batch = spark.range(2990, 3010).select((F.col("id") % 30).alias("day"), "id")
     existing = spark.read.parquet(table)
     stored = existing.select("day", "id").join(F.broadcast(batch.select("day").distinct()), ["day"],
                                                "left_semi")
@@ -50,4 +50,4 @@ def test_archive_lookup_prunes_day_partitions(spark, scratch):
     # Static when the batch's days fold to constants, dynamic pruning otherwise.
     assert re.search(r"PartitionFilters: \[[^\]]*day", out.getvalue())
     append_new_rows(spark, batch, table, ["day", "id"], ["day"])
-    assert spark.read.parquet(table).count() == 3000 + 20 - 1
+    assert spark.read.parquet(table).count() == 3010
