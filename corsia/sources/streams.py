@@ -21,15 +21,20 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: Str
 
 
 def read_topic_stream(spark: SparkSession, servers: str, topics: str,
-                      starting_offsets: str = "earliest") -> DataFrame:
+                      starting_offsets: str = "earliest",
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A Kafka topic as rows shaped like the landed ``device_messages`` table.
 
-    Needs the Kafka connector on the classpath.
+    Needs the Kafka connector on the classpath.  ``max_offsets_per_trigger``
+    bounds the size of each micro-batch.
     """
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topics)
-           .option("startingOffsets", starting_offsets).load())
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topics)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    raw = reader.load()
     return raw.select(
         F.col("topic"),
         F.col("partition").alias("msg_partition"),
