@@ -203,14 +203,22 @@ SELECT sensor_id, max(updated_at) AS updated_at, arg_max(zone_id, updated_at) AS
        arg_max(firmware, updated_at) AS firmware, count(DISTINCT updated_at) AS versions
 FROM u GROUP BY sensor_id"""
 
-INCIDENT_CURRENT_STATE_SQL = """
-WITH r AS (SELECT DISTINCT * FROM incident_reports)
-SELECT report_id, max(version) AS version, arg_max(reported_at, version) AS reported_at,
-       arg_max(updated_at, version) AS updated_at, arg_max(zone_id, version) AS zone_id,
-       lower(trim(arg_max(category, version))) AS category, arg_max(severity, version) AS severity,
-       arg_max(status, version) AS status, arg_max(source, version) AS source,
-       arg_max(description, version) AS description, count(DISTINCT version) AS versions
-FROM r GROUP BY report_id"""
+INCIDENT_CURRENT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM incident_reports),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY version DESC NULLS LAST,
+           reported_at DESC NULLS LAST, updated_at DESC NULLS LAST, zone_id DESC NULLS LAST,
+           category DESC NULLS LAST, severity DESC NULLS LAST, status DESC NULLS LAST,
+           source DESC NULLS LAST, description DESC NULLS LAST) AS rn,
+         count(DISTINCT version) OVER (PARTITION BY report_id) AS versions
+  FROM r
+), cur AS (
+  SELECT report_id, version, reported_at, updated_at, zone_id, lower(trim(category)) AS category,
+         severity, status, source, description, versions
+  FROM ranked WHERE rn = 1
+)"""
+
+INCIDENT_CURRENT_STATE_SQL = INCIDENT_CURRENT_SQL + "\nSELECT * FROM cur"
 
 ARCHIVE_INCIDENT_REPORTS_SQL = """
 SELECT DISTINCT *, CAST(timezone('UTC', updated_at) AS DATE) AS day FROM incident_reports"""
@@ -295,12 +303,7 @@ def zone_incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vs.zone_incident_summary(incident_current_state(spark, data_dir))
 
 
-ZONE_INCIDENT_SUMMARY_SQL = """
-WITH cur AS (
-  SELECT report_id, arg_max(zone_id, version) AS zone_id, arg_max(status, version) AS status,
-         arg_max(severity, version) AS severity, arg_max(updated_at, version) AS updated_at
-  FROM (SELECT DISTINCT * FROM incident_reports) GROUP BY report_id
-)
+ZONE_INCIDENT_SUMMARY_SQL = INCIDENT_CURRENT_SQL + """
 SELECT zone_id,
        count(*) FILTER (WHERE lower(trim(status)) IN ('open', 'confirmed')) AS open_incidents,
        max(CASE WHEN lower(trim(status)) IN ('open', 'confirmed') THEN severity END) AS max_open_severity,
