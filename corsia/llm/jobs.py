@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corsia.llm.language_id import identify_languages
+from corsia.llm.language_model import learn, score_texts
 from corsia.llm.mixing import mix
 from corsia.llm.pieces import encode_pieces
 from corsia.llm.pseudonyms import pseudonymise
 from corsia.llm.quality_rules import judge_quality
+from corsia.llm.repeats import remove_repeats
 from corsia.llm.simhash import near_duplicates
+from corsia.llm.vector_links import linked_vectors
 from corsia.sources.files import read_table
 
 #: The session setting that holds the pseudonym key; set it to a secret of your own.
@@ -58,3 +62,36 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal values replaced by linked pseudonyms."""
     found = pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
     return found.select("doc_id", "text", "n_replaced")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without passages of 400 bytes that occur again."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["stop"] - run["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def held_out(folds: int) -> Column:
+    """True for the documents that models must not learn from: a checksum of the id picks one fold."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, predicted from its text; one document in four is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    found = identify_languages(docs, docs.where(~held_out(4)))
+    return found.select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under an n-gram model; one document in seven is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_texts(docs, *learn(docs.where(~held_out(7))))
+    return scored.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label that are linked by a cosine of 0.93 or more; the first of each is kept."""
+    found = linked_vectors(read_table(spark, data_dir, "embeddings"), least=0.93)
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))

@@ -93,14 +93,15 @@ def mix(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5, most: i
 
     drawn = sources.where("slots > 0").select("number", "blocks", "slots", "first_slot", "all_slots",
                                               F.explode(F.expr(f"sequence(0L, (slots - 1) div {SHARD_SLOTS})")).alias("chunk"))
-    drawn = drawn.repartition("number", "chunk").withColumn(
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = drawn.repartition(tasks, "number", "chunk").withColumn(
         "nth", F.explode(F.expr(f"sequence(chunk * {SHARD_SLOTS}, least(slots, (chunk + 1) * {SHARD_SLOTS}) - 1)")))
     drawn = drawn.withColumn("pass", F.floor(F.col("nth") / F.col("blocks")))
     drawn = drawn.select(
         "number", "pass",
         permuted(F.pmod("nth", "blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "number", "pass")).alias("block"),
         permuted(F.col("first_slot") + F.col("nth"), F.col("all_slots"), F.lit(seed).cast("long")).alias("slot"))
-    taken = drawn.join(pieces, ["number", "block"]).select(
+    taken = drawn.join(pieces.hint("merge"), ["number", "block"]).select(
         F.floor(F.col("slot") / SHARD_SLOTS).alias("shard"), "slot", "doc_id", "pass", "first_word", "n_words")
     return sizes, taken
 
