@@ -141,7 +141,9 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     rows = docs.select("doc_id", "text")
     places = stored(rows.mapInArrow(place, "doc_id long, gram long, body long, at long, first long, last long"), "repeat_places")
     often = places.groupBy("gram").agg(F.count("*").alias("n"), F.min("body").alias("low"), F.max("body").alias("high")).where("n > 1")
-    places = stored(places.join(often.select("gram", (F.col("low") == F.col("high")).alias("alike")), "gram"), "repeat_candidates")
+    # Written first: a join of two plain tables is split where one gram has very many places.
+    often = stored(often.select("gram", (F.col("low") == F.col("high")).alias("alike")), "repeat_grams")
+    places = stored(places.join(often, "gram"), "repeat_candidates")
     bodies = places.where("not alike").groupBy("gram", "body").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "at", "first", "last")).alias("one"))
     bodies = stored(bodies, "repeat_bodies")
@@ -182,7 +184,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     near = (sides.where("copies > 0").select("gram", "doc_id", "copies", "at", "before", "after").repartition("gram")
             .sortWithinPartitions("gram").mapInArrow(compare, "doc_id long, start long, stop long"))
     windows = sides.where("copies < 0").select("gram", "doc_id", "at")
-    twice = windows.groupBy("gram").count().where("count > 1").select("gram")
+    twice = stored(windows.groupBy("gram").count().where("count > 1").select("gram"), "repeat_windows")
     far = windows.join(twice, "gram").select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("stop"))
     return same.union(near).union(far)
 
