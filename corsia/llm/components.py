@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     its smallest one, then hands its smaller neighbours and itself to the smallest.  The
     links become stars around the smallest node.  Each step is a grouped minimum and a
     join, so a node with very many links is never gathered in one place.  Returns node,
-    component; nodes without links are absent, an empty table gives an empty one.
+    component; nodes without links to others are absent, an empty table gives an empty one.
     """
     links = (links.where("src <> dst")
              .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
@@ -45,5 +45,6 @@ def connected_components(links: DataFrame) -> DataFrame:
                        .distinct(), "component_links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         if now == state:
-            return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+            smallest = links.select("dst", "dst").distinct()
+            return links.union(smallest).toDF("node", "component")
         state = now

@@ -114,6 +114,8 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     order = F.array_sort(F.collect_list(F.struct("pass", "first_word", "n_words")))
     held = pieces.groupBy(F.col("doc_id").alias("_mixed_id")).agg(order.alias("_pieces"))
     words = F.regexp_extract_all("text", F.lit(f"{WORD}(?:{SPACE})?"), F.lit(0))
-    cut = F.transform("_pieces", lambda p: F.array_join(F.slice("_words", (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), ""))
+    # Two references to _words keep Spark from moving the split into the loop, to be redone for every piece.
+    cut = F.transform("_pieces", lambda p: F.array_join(
+        F.slice("_words", (p["first_word"] + 1).cast("int"), F.least(p["n_words"], F.size("_words")).cast("int")), ""))
     return (docs.join(held, docs["doc_id"] == held["_mixed_id"]).withColumn("_words", words)
             .withColumn("text", F.array_join(cut, " ")).select(*docs.columns))

@@ -73,7 +73,7 @@ class Normaliser:
             if new:
                 shown = new.replace(b" ", mark)
                 out += shown
-                source += [at] * len(shown)
+                source += range(at, at + size) if shown == text[at:at + size] else [at] * len(shown)
                 after_space = strip and new.endswith(b" ")
             at += size
         while strip and out.endswith(mark):
