@@ -65,7 +65,7 @@ def parse_station_readings(lines: DataFrame, line: str = "line") -> DataFrame:
     decimal value of at least 0.  Repeated lines each give a row.
     """
     parts = F.split(F.col(line), ",", -1)
-    station, day_text, value_text = (F.trim(F.get(parts, i)) for i in range(3))
+    station, day_text, value_text = (F.btrim(F.get(parts, i), F.lit(" \t\r")) for i in range(3))
     day = F.when(day_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                  F.try_to_date(day_text, "yyyy-MM-dd"))
     value = F.when(value_text.rlike(r"^[+]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corsia.functions.time import add_seconds, utc_hour, utc_month, utc_weekday
-from corsia.operators.joins import count_overlapping, latest_within, maybe_broadcast
+from corsia.operators.joins import count_overlapping, latest_within
 
 SLOT_S = 300
 WEEK_SLOTS = 2016
@@ -55,7 +55,7 @@ def forecast_features(grid: DataFrame, slots: DataFrame, indexed: DataFrame, wea
     cells = grid.withColumn("window_end", add_seconds("window_start", slot_s))
     flags = count_overlapping(cells, ["zone_id", "window_start"], "zone_id", "window_start",
                               "window_end", events, "zone_id", "starts_at", "ends_at", "event_id")
-    out = (hist.join(maybe_broadcast(rain), "window_start", "left")
+    out = (hist.join(rain, "window_start", "left")
            .join(flags.select("zone_id", "window_start", "overlap_count"), ["zone_id", "window_start"],
                  "left"))
     return out.select(

@@ -1,9 +1,8 @@
 """Joins Spark has no single operator for: as-of lookups and interval overlaps.
 
 Both are an equi-join plus a range test, so Catalyst plans them as hash or
-sort-merge joins.  A side is broadcast only after a bounded count has shown it
-is small; otherwise the join shuffles on its key and adaptive execution splits
-skewed partitions of the large side.
+sort-merge joins: Spark broadcasts a side by its size in bytes, or shuffles on the key
+and splits skewed partitions of the large side.
 """
 
 from __future__ import annotations
@@ -13,19 +12,6 @@ from pyspark.sql import functions as F
 
 from corsia.functions.time import add_seconds
 
-# Rows a lookup side may have and still be broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
-
-def at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads no more than ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def maybe_broadcast(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a bounded count proves it small."""
-    return F.broadcast(df) if at_most(df, rows) else df
-
 
 def validity_ranges(versions: DataFrame, key: str, time: str, cols: list[str]) -> DataFrame:
     """Version rows as ``[_valid_from, _valid_to)`` ranges per key.
@@ -39,8 +25,7 @@ def validity_ranges(versions: DataFrame, key: str, time: str, cols: list[str]) -
 
 
 def latest_version_at(left: DataFrame, versions: DataFrame, left_key: Column | str,
-                      left_time: str, key: str, time: str, cols: list[str],
-                      broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                      left_time: str, key: str, time: str, cols: list[str]) -> DataFrame:
     """Each left row with ``cols`` of the version of its key in force at ``left_time``.
 
     That is the version with the greatest ``time`` at or before ``left_time``;
@@ -48,7 +33,6 @@ def latest_version_at(left: DataFrame, versions: DataFrame, left_key: Column | s
     """
     lk = F.col(left_key) if isinstance(left_key, str) else left_key
     ranges = validity_ranges(versions, key, time, cols).withColumnRenamed(key, "_vkey")
-    ranges = maybe_broadcast(ranges, broadcast_rows)
     t = F.col(left_time)
     cond = ((lk == F.col("_vkey")) & (t >= F.col("_valid_from"))
             & (F.col("_valid_to").isNull() | (t < F.col("_valid_to"))))
@@ -79,8 +63,7 @@ def latest_within(left: DataFrame, obs: DataFrame, left_keys: list[str], left_ti
 
 
 def count_overlapping(left: DataFrame, left_keys: list[str], zone: str, start: str, end: str,
-                      intervals: DataFrame, i_zone: str, i_start: str, i_end: str, i_id: str,
-                      broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                      intervals: DataFrame, i_zone: str, i_start: str, i_end: str, i_id: str) -> DataFrame:
     """Left rows with ``overlap_count``: distinct interval ids of the same zone overlapping them.
 
     An interval overlaps ``[start, end)`` when it starts before ``end`` and has
@@ -93,7 +76,6 @@ def count_overlapping(left: DataFrame, left_keys: list[str], zone: str, start: s
           .select(F.col(i_zone).alias("_izone"), F.col(i_start).alias("_istart"),
                   F.col(i_end).alias("_iend"), F.col(i_id).alias("_iid"))
           .dropDuplicates())
-    iv = maybe_broadcast(iv, broadcast_rows)
     cond = ((F.col(zone) == F.col("_izone")) & (F.col("_istart") < F.col(end))
             & (F.col("_iend").isNull() | (F.col("_iend") > F.col(start))))
     hits = (left.select(*left_keys, zone, start, end).join(iv, cond)

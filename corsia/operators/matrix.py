@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corsia.operators.joins import maybe_broadcast
 
 
 def matrix_vector_product(cells: DataFrame, vector: DataFrame, rows: DataFrame) -> DataFrame:
@@ -13,10 +12,10 @@ def matrix_vector_product(cells: DataFrame, vector: DataFrame, rows: DataFrame)
 
     ``cells(i, j, m)`` holds one value per cell, ``vector(j, v)`` one entry per
     index and ``rows(i)`` the row indices.  The vector is joined to the cells on
-    ``j`` (broadcast when a bounded count allows) instead of being copied to
+    ``j`` instead of being copied to
     every row, and the products are summed per row with a map-side combine.
     """
-    vec = maybe_broadcast(vector.select("j", "v"))
+    vec = vector.select("j", "v")
     products = (cells.join(vec, "j")
                 .groupBy("i").agg(F.sum(F.col("m") * F.col("v")).alias("x")))
     return (rows.select("i").distinct().join(products, "i", "left")

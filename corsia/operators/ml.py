@@ -118,16 +118,13 @@ def regression_metrics(scored: DataFrame, label: str = "label",
                       .alias("r2"))
 
 
-def sized_for_fitting(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
-    """``df`` persisted in as many partitions as its size calls for.
+def sized_for_fitting(df: DataFrame) -> DataFrame:
+    """``df`` persisted in partitions of the size that adaptive execution aims at.
 
-    Iterative fits run one job per iteration over every partition, so a small
-    training set spread over many partitions pays task overhead a hundred
-    times per fit; a large one keeps one partition per ``rows_per_partition``.
+    Iterative fits run a job per iteration over every partition, so a small training
+    set should not be spread over many.
     """
-    rows = df.count()
-    parts = max(1, -(-rows // rows_per_partition))
-    return df.repartition(parts).persist()
+    return df.hint("rebalance").persist()
 
 
 def with_folds(df: DataFrame, key: str, folds: int = 3, seed: int = 7) -> DataFrame:

@@ -85,8 +85,9 @@ def group_having(df: DataFrame, key: str, col: str, min_mean: float, names: dict
     mean = exact_mean(col, scale)
     out = (df.groupBy(key)
            .agg(F.count(F.lit(1)).alias(names["count"]), mean.alias("_mean"),
+                F.sum(F.col(col).cast(f"decimal(28,{scale})")).alias("_sum"), F.count(col).alias("_values"),
                 F.max(col).alias(names["max"]), F.min(col).alias(names["min"]))
-           .where(F.col("_mean") > F.lit(min_mean))
+           .where(F.col("_sum") > F.lit(str(min_mean)).cast("decimal(18,6)") * F.col("_values"))
            .withColumn(names["mean"], round_half_up(F.col("_mean"), 2)))
     return (out.select(key, names["count"], names["mean"], names["max"], names["min"])
             .orderBy(F.col(names["mean"]).desc()))

@@ -11,10 +11,11 @@ whole state.  Costs must be positive; the loop ends when nothing improves.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corsia.operators.joins import at_most, maybe_broadcast
 
 
 def cheapest_edges(edges: DataFrame) -> DataFrame:
@@ -23,13 +24,13 @@ def cheapest_edges(edges: DataFrame) -> DataFrame:
             .select("src", "dst", "cost", F.lit(1).alias("hops"), F.col("src").alias("last")))
 
 
-def with_two_hop_shortcuts(graph: DataFrame, max_growth: float = 4.0) -> DataFrame:
+def with_two_hop_shortcuts(graph: DataFrame) -> DataFrame:
     """The graph plus, per node pair, its cheapest two-segment path as one shortcut edge.
 
     Every shortcut is a real path with its true cost, segment count and last
     node before the destination, so least costs are unchanged while the
-    rounds needed to reach them halve.  The shortcuts are added only when they
-    number at most ``max_growth`` times the edges (a bounded count checks it).
+    rounds needed to reach them halve.  Roads meet a few others at each node, so
+    the shortcuts are a small multiple of the edges.
     """
     a, b = graph.alias("a"), graph.alias("b")
     two = (a.join(b, F.col("a.dst") == F.col("b.src"))
@@ -39,9 +40,6 @@ def with_two_hop_shortcuts(graph: DataFrame, max_growth: float = 4.0) -> DataFra
                    F.col("a.dst").alias("last"))
            .groupBy("src", "dst").agg(F.min(F.struct("cost", "hops", "last")).alias("_p"))
            .select("src", "dst", "_p.cost", "_p.hops", "_p.last"))
-    edges = graph.count()
-    if not at_most(two, int(max_growth * max(edges, 1))):
-        return graph
     both = graph.unionByName(two)
     return (both.groupBy("src", "dst").agg(F.min(F.struct("cost", "hops", "last")).alias("_p"))
             .select("src", "dst", "_p.cost", "_p.hops", "_p.last"))
@@ -54,8 +52,7 @@ def _best(rows: DataFrame) -> DataFrame:
 
 
 def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None = None,
-                   max_rounds: int = 10_000, checkpoint_every: int = 4,
-                   doublings: int = 1) -> DataFrame:
+                   checkpoint_every: int = 4, doublings: int = 1) -> DataFrame:
     """``(origin, destination, travel_s, hops, prev_node)`` for every node reachable from an origin.
 
     ``edges(src, dst, cost)`` with positive costs; ``origins(node)``.  The
@@ -66,16 +63,16 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None
     graph = cheapest_edges(edges).checkpoint()
     for _ in range(doublings):
         graph = with_two_hop_shortcuts(graph).checkpoint()
-    graph = maybe_broadcast(graph.select(
+    graph = graph.select(
         F.col("src").alias("_src"), F.col("dst").alias("_dst"), F.col("cost").alias("_ecost"),
-        F.col("hops").alias("_ehops"), F.col("last").alias("_elast")))
+        F.col("hops").alias("_ehops"), F.col("last").alias("_elast"))
     start = origins.select(F.col("node").alias("origin"), F.col("node"),
                            F.lit(0.0).alias("cost"), F.lit(0).alias("hops"),
                            F.lit(None).cast("long").alias("prev")).distinct()
     state = start.repartition(n, "origin", "node").checkpoint()
     frontier = state
     cached = []
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         cand = (frontier.join(graph, F.col("node") == F.col("_src"))
                 .select("origin", F.col("_dst").alias("node"),
                         (F.col("cost") + F.col("_ecost")).alias("cost"),

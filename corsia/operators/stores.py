@@ -2,11 +2,13 @@
 
 Nothing here deletes a folder it did not create in the same run: archives only
 grow, a replayed micro-batch is recognised by its commit marker or by its keys,
-and rewrites happen only in folders of the current run.
+and a table that is rewritten gets a new version beside the old ones.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def write_batch_once(spark: SparkSession, rows: DataFrame, folder: str, batch_id
     target = f"{folder}/batch_id={batch_id}"
     if path_exists(spark, f"{target}/_SUCCESS"):
         return
-    writer = rows.write.mode("append")
+    writer = rows.write.mode("overwrite")  # what a failed attempt at this batch left behind
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -65,34 +67,57 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFr
     return rows.groupBy(*keys).agg(best.alias("_row")).select(*keys, "_row.*")
 
 
+def committed_versions(spark: SparkSession, table: str) -> list[str]:
+    """The complete versions of a table kept by ``replace_table``, oldest first."""
+    if not path_exists(spark, table):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [p for p in sorted(str(f.getPath()) for f in found) if path_exists(spark, f"{p}/_SUCCESS")]
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest complete version of a lasting table, or None before its first."""
+    versions = committed_versions(spark, table)
+    return spark.read.parquet(versions[-1]) if versions else None
+
+
+def replace_table(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a lasting table as a whole and return it.
+
+    The rows become its next version, so readers of the last one are not disturbed and a failed
+    write changes nothing.  Old versions are left to the storage's own expiry rules.
+    """
+    target = f"{table}/{time.time_ns():020d}"
+    rows.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def upsert(spark: SparkSession, table: str, rows: DataFrame, keys: list[str],
            order: list[str] | None = None) -> DataFrame:
-    """Merge ``rows`` into the keyed ``table`` of the current run and return it.
+    """Merge ``rows`` into the lasting keyed ``table`` and return it.
 
     Without ``order`` a new row replaces the stored row of its key; with it the
     row with the greatest ``order`` wins, so an older row never overwrites a
-    newer one.  The merged result is checkpointed before the folder is rewritten.
+    newer one.
     """
-    existing = read_if_exists(spark, table)
+    existing = current_table(spark, table)
     if existing is None:
         merged = rows if order is None else latest_per_key(rows, keys, order)
     elif order is None:
         merged = existing.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
     else:
         merged = latest_per_key(existing.unionByName(rows), keys, order)
-    merged.checkpoint().write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    return replace_table(spark, table, merged)
 
 
 def purge(spark: SparkSession, table: str, keep) -> DataFrame:
-    """Delete rows failing ``keep`` from a table of the current run.
+    """Drop the rows of a lasting table that fail ``keep``.
 
     Returns one row with ``kept_rows`` and ``dropped_rows``.  A second purge
     with the same condition drops nothing.
     """
-    df = spark.read.parquet(table)
+    df = current_table(spark, table)
     k = F.coalesce(keep, F.lit(False))
-    counts = df.agg(F.count_if(k).cast("long").alias("kept_rows"),
-                    F.count_if(~k).cast("long").alias("dropped_rows")).checkpoint()
-    df.where(k).checkpoint().write.mode("overwrite").parquet(table)
-    return counts
+    replace_table(spark, table, df.where(k))
+    return df.agg(F.count_if(k).cast("long").alias("kept_rows"), F.count_if(~k).cast("long").alias("dropped_rows"))

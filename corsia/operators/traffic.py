@@ -16,7 +16,7 @@ from corsia.functions.time import (
     utc_weekday,
 )
 from corsia.functions.traffic import alert_level, congestion_index, is_congested, level_rank, sensor_key
-from corsia.operators.joins import at_most, latest_version_at, maybe_broadcast
+from corsia.operators.joins import latest_version_at
 
 # Declared schema of the landed sensor topic.
 READING_SCHEMA = T.StructType([
@@ -63,7 +63,7 @@ def with_rejection_reason(readings: DataFrame, registry: DataFrame) -> DataFrame
 
     Checks in order: bad_timestamp, unknown_sensor, bad_speed, bad_occupancy.
     """
-    known = maybe_broadcast(known_sensors(registry))
+    known = known_sensors(registry)
     ts, rec = F.col("timestamp"), F.col("received_at")
     speed = F.col("measurements.avg_speed_kmh")
     occ = F.col("measurements.occupancy_percentage")
@@ -179,7 +179,7 @@ def congestion_alerts(windows: DataFrame) -> DataFrame:
 
 def with_congestion_index(windows: DataFrame, zones: DataFrame) -> DataFrame:
     """Windows with their zone's free-flow speed and the congestion index."""
-    ff = maybe_broadcast(zones.select("zone_id", "free_flow_kmh"))
+    ff = zones.select("zone_id", "free_flow_kmh")
     return (windows.join(ff, "zone_id", "left")
             .withColumn("congestion_index", congestion_index()))
 
@@ -226,10 +226,6 @@ def alert_notifications(alerts: DataFrame, subscriptions: DataFrame) -> DataFram
             .withColumnRenamed("zone_id", "_szone"))
     al = alerts.select("zone_id", "window_start", "window_end", "alert_level",
                        level_rank("alert_level").alias("_lvl"))
-    if at_most(subs, 2_000_000):
-        subs = F.broadcast(subs)
-    elif at_most(al, 2_000_000):
-        al = F.broadcast(al)
     cond = ((al["zone_id"] == subs["_szone"]) & (subs["created_at"] <= al["window_end"])
             & (subs["cancelled_at"].isNull() | (subs["cancelled_at"] > al["window_end"]))
             & (al["_lvl"] >= subs["_min"]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +14,8 @@ from corsia.operators import versions as vs
 from corsia.operators.stores import append_new_rows
 from corsia.plans.common import table
 from corsia.sources.streams import read_table_stream
-from corsia.workspace import store_dir, use_utc
+from corsia.streaming.ingest import with_earlier_deliveries
+from corsia.workspace import landed_version, store_dir, use_utc
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("sensor_id", T.StringType()), T.StructField("timestamp", T.TimestampType()),
@@ -30,9 +33,23 @@ INCIDENT_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("description", T.StringType())])
 
 
+# Jobs of one session that need the same archive take turns to bring it up to date.
+_INGESTING = threading.RLock()
+
+
+def _paths(spark: SparkSession, data_dir: str, job: str, name: str, archive: str) -> dict[str, str]:
+    """Where an ingest stream keeps its rows.
+
+    The archive is one for all time.  The checkpoint and the rejected rows belong to one
+    version of the landed table: a replaced file is read from its start.
+    """
+    base = store_dir(spark, job, data_dir)
+    version = landed_version(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+    return {archive: f"{base}/{archive}"} | {k: f"{base}/{k}/{version}" for k in ("quarantine", "checkpoint")}
+
+
 def sensor_ingest_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    base = store_dir(spark, "sensor_ingest", data_dir)
-    return {k: f"{base}/{k}" for k in ("archive", "quarantine", "checkpoint")}
+    return _paths(spark, data_dir, "sensor_ingest", "sensor_readings", "archive")
 
 
 def run_sensor_ingest(spark: SparkSession, data_dir: str) -> dict[str, str]:
@@ -42,16 +59,17 @@ def run_sensor_ingest(spark: SparkSession, data_dir: str) -> dict[str, str]:
     stream = read_table_stream(spark, data_dir, "sensor_readings", tr.READING_SCHEMA)
     from corsia.streaming.ingest import start_sensor_ingest
 
-    query = start_sensor_ingest(
-        spark, stream, lambda: table(spark, data_dir, "sensor_updates"),
-        paths["archive"], paths["quarantine"], paths["checkpoint"])
-    query.awaitTermination()
+    with _INGESTING:
+        start_sensor_ingest(
+            spark, stream, lambda: table(spark, data_dir, "sensor_updates"),
+            paths["archive"], paths["quarantine"], paths["checkpoint"]).awaitTermination()
     return paths
 
 
 def ingest_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = run_sensor_ingest(spark, data_dir)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(paths["archive"]).select(*tr.CLEAN_COLUMNS)
+    rows = spark.read.schema(CLEAN_SCHEMA).parquet(paths["archive"])
+    return with_earlier_deliveries(spark, rows, paths["archive"]).select(*tr.CLEAN_COLUMNS)
 
 
 def quarantine_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +84,11 @@ def run_device_ingest(spark: SparkSession, data_dir: str) -> dict[str, str]:
     from corsia.streaming.ingest import start_device_ingest
 
     use_utc(spark)
-    base = store_dir(spark, "device_ingest", data_dir)
-    paths = {k: f"{base}/{k}" for k in ("positions", "quarantine", "checkpoint")}
+    paths = _paths(spark, data_dir, "device_ingest", "device_messages", "positions")
     stream = read_table_stream(spark, data_dir, "device_messages", dv.MESSAGE_SCHEMA)
-    start_device_ingest(spark, stream, paths["positions"], paths["quarantine"],
-                        paths["checkpoint"]).awaitTermination()
+    with _INGESTING:
+        start_device_ingest(spark, stream, paths["positions"], paths["quarantine"],
+                            paths["checkpoint"]).awaitTermination()
     return paths
 
 
@@ -96,11 +114,12 @@ def archive_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     from corsia.streaming.ingest import start_incident_archive
 
     use_utc(spark)
-    base = store_dir(spark, "incident_archive", data_dir)
+    paths = _paths(spark, data_dir, "incident_archive", "incident_reports", "archive")
     stream = read_table_stream(spark, data_dir, "incident_reports", INCIDENT_SCHEMA)
-    start_incident_archive(spark, stream, f"{base}/archive", f"{base}/checkpoint").awaitTermination()
+    with _INGESTING:
+        start_incident_archive(spark, stream, paths["archive"], paths["checkpoint"]).awaitTermination()
     schema = T.StructType(INCIDENT_SCHEMA.fields + [T.StructField("day", T.DateType())])
-    return spark.read.schema(schema).parquet(f"{base}/archive")
+    return spark.read.schema(schema).parquet(paths["archive"])
 
 
 def _merge_log(spark: SparkSession, data_dir: str, name: str, keys: list[str]) -> DataFrame:

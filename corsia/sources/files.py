@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 # Timestamps in CSV keep microseconds and their UTC offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Stands for null in a CSV field; an empty field is empty text.
+CSV_NULL = "\\N"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,7 +29,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     Quotes are escaped by doubling, so text with commas, quotes or line breaks
     survives a round trip with ``write_csv``.
     """
-    reader = (spark.read.option("header", True).option("escape", '"')
+    reader = (spark.read.option("header", True).option("escape", '"').option("nullValue", CSV_NULL)
               .option("multiLine", multi_line)
               .option("timestampFormat", CSV_TIMESTAMP_FORMAT))
     if schema is None:
@@ -41,11 +43,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
               mode: str = "errorifexists") -> None:
     """Headed CSV folder; ``single_file`` makes the last stage one task and one file.
 
-    Nulls are written as empty fields and read back as null; an empty string
-    reads back as null as well, since CSV has one spelling for both.
+    Nulls have a mark of their own, so empty text and outer spaces read back as they were.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode(mode).option("header", True).option("escape", '"')
+    (out.write.mode(mode).option("header", True).option("escape", '"').option("nullValue", CSV_NULL)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corsia.workspace import landed_version
+
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -14,9 +16,12 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: Str
     The file source reads folders, so a single landed file is selected with a
     glob filter over its folder.
     """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if landed_version(spark, path) == "folder":
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from corsia.functions.time import utc_date
 from corsia.operators import devices as dv
 from corsia.operators import traffic as tr
-from corsia.operators.stores import append_new_rows, write_batch_once
+from corsia.operators.stores import append_new_rows, read_if_exists, write_batch_once
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, name: str,
@@ -28,6 +28,31 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str,
     return writer.start()
 
 
+READING_KEYS = ["day", "sensor_id", "timestamp"]
+
+
+def note_earlier_deliveries(spark: SparkSession, rows: DataFrame, archive: str) -> None:
+    """Record archived readings of which ``rows`` hold an earlier delivery than the archive does."""
+    stored = read_if_exists(spark, archive)
+    if stored is None:
+        return
+    days = F.broadcast(rows.select("day").distinct())  # the few days that a batch touches
+    stored = stored.select(*READING_KEYS, F.col("received_at").alias("_stored")).join(days, "day", "left_semi")
+    earlier = rows.join(stored, READING_KEYS).where(F.col("received_at") < F.col("_stored")).select(*READING_KEYS, "received_at").persist()
+    if not earlier.isEmpty():
+        earlier.write.mode("append").parquet(f"{archive}_earlier")
+    earlier.unpersist()
+
+
+def with_earlier_deliveries(spark: SparkSession, rows: DataFrame, archive: str) -> DataFrame:
+    """Archived readings with the earliest received_at of all batches."""
+    noted = read_if_exists(spark, f"{archive}_earlier")
+    if noted is None:
+        return rows
+    first = noted.groupBy(*READING_KEYS).agg(F.min("received_at").alias("_first"))
+    return rows.join(first, READING_KEYS, "left").withColumn("received_at", F.least("received_at", "_first")).select(*rows.columns)
+
+
 def start_sensor_ingest(spark: SparkSession, readings: DataFrame,
                         registry: Callable[[], DataFrame], archive: str, quarantine: str,
                         checkpoint: str, available_now: bool = True,
@@ -45,7 +70,8 @@ def start_sensor_ingest(spark: SparkSession, readings: DataFrame,
         write_batch_once(spark, rejected, quarantine, batch_id)
         valid = tr.earliest_delivery(checked.where(F.col("reason").isNull()))
         clean = tr.shape_clean(tr.zone_at_time(valid, reg))
-        append_new_rows(spark, clean, archive, ["day", "sensor_id", "timestamp"], ["day"])
+        note_earlier_deliveries(spark, clean, archive)
+        append_new_rows(spark, clean, archive, READING_KEYS, ["day"])
         checked.unpersist()
 
     return _start(readings, handle, checkpoint, "sensor_ingest", available_now, interval)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corsia.operators.joins import maybe_broadcast
 from corsia.operators.routing import cheapest_paths
 from corsia.operators.stores import append_new_rows, read_if_exists, write_batch_once
 
@@ -24,7 +23,7 @@ def live_edges(segments: DataFrame, speeds: DataFrame) -> DataFrame:
     live = speeds.where(F.col("avg_speed") > 0).select("zone_id", F.col("avg_speed").alias("_live"))
     limit = F.col("speed_limit_kmh").cast("double")
     speed = F.least(limit, F.coalesce(F.col("_live"), limit))
-    return (seg.join(maybe_broadcast(live), "zone_id", "left")
+    return (seg.join(live, "zone_id", "left")
             .select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
                     (F.col("length_m") / (speed / 3.6)).alias("cost")))
 

@@ -17,7 +17,7 @@ _ROOT_KEY = "spark.checkpoint.dir"
 # Version of the durable store layout and of the rules that fill it.  Raising
 # it starts new archives and checkpoints instead of resuming ones written by
 # jobs with different rules.
-STORE_VERSION = 5
+STORE_VERSION = 6
 _roots: dict[str, str] = {}
 
 
@@ -65,6 +65,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(conf).exists(hpath))
 
 
+def landed_version(spark: SparkSession, path: str) -> str:
+    """What tells a landed table from a later one at the same path.
+
+    A folder only gains files, so it is always the same table; a single file that was replaced
+    has another size or time, and has to be read again.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return "folder" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def use_utc(spark: SparkSession) -> None:
     """Calendar fields and ISO text of the traffic tables are evaluated in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

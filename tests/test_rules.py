@@ -1,5 +1,6 @@
 """Operators on small made-up rows, including the odd cases the rules single out."""
 
+import itertools
 import datetime as dt
 
 import pytest
@@ -145,14 +146,16 @@ def test_reading_validation_reasons(spark):
     reg = spark.createDataFrame([("TS-1", ts("2024-01-01T00:00:00"), "ZN-01")],
                                 "sensor_id string, updated_at timestamp, zone_id string")
     t, late = ts("2025-03-03T08:00:00"), ts("2025-03-03T08:00:05")
-    m = lambda s, o=50.0: (3, s, o)
+    nth = itertools.count()  # the vehicle count tells the rows apart
+    m = lambda s, o=50.0: (next(nth), s, o)
     rows = [(" ts-1 ", t, None, m(30.0), late), ("TS-1", None, None, m(30.0), late),
             ("TS-1", ts("1970-01-01T00:00:00"), None, m(30.0), late),
             ("TS-1", late, None, m(30.0), t), ("TS-9", t, None, m(30.0), late),
             ("TS-1", t, None, m(-1.0), late), ("TS-1", t, None, m(255.0), late),
-            ("TS-1", t, None, (3, None, 50.0), late), ("TS-1", t, None, m(30.0, 120.0), late),
+            ("TS-1", t, None, m(None), late), ("TS-1", t, None, m(30.0, 120.0), late),
             ("TS-1", t, None, m(30.0, None), late)]
-    got = [r.reason for r in tr.with_rejection_reason(_readings(spark, rows), reg).collect()]
+    found = tr.with_rejection_reason(_readings(spark, rows), reg).collect()
+    got = [r.reason for r in sorted(found, key=lambda r: r.measurements.vehicle_count)]
     assert got == [None, "bad_timestamp", "bad_timestamp", "bad_timestamp", "unknown_sensor",
                    "bad_speed", "bad_speed", "bad_speed", "bad_occupancy", None]
 
