@@ -40,7 +40,7 @@ def windows_of(text: bytes) -> np.ndarray:
     return np.frombuffer(text.ljust(rows * WINDOW), np.uint8).reshape(rows, WINDOW)
 
 
-def train(texts: list[bytes], languages: list[str], epochs: int = 12, batch: int = 64, rate: float = 0.01) -> Network:
+def train(texts: list[bytes], languages: list[str], epochs: int = 4, batch: int = 64, rate: float = 0.01) -> Network:
     """Fit the network to texts with known languages, by Adam on the cross-entropy of windows.
 
     Only the place of a filter's largest answer gets a gradient, so a step touches few weights.
@@ -137,7 +137,7 @@ def identify_languages(docs: DataFrame, known: DataFrame, per_language: int = 50
                     found.append((UNKNOWN, 0.0))
                     continue
                 rows = windows_of(text)
-                total = sum(predict(network, pairs, rows[k:k + 256]).sum(axis=0, dtype=np.float64) for k in range(0, len(rows), 256)) / len(rows)
+                total = sum(predict(network, pairs, rows[k:k + 64]).sum(axis=0, dtype=np.float64) for k in range(0, len(rows), 64)) / len(rows)
                 found.append((network.languages[int(total.argmax())], min(float(total.max()), 1.0)))
             names, scores = zip(*found, strict=True)
             yield pa.record_batch([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
