@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from corsia.operators import relational as rel
 from corsia.plans.common import table
@@ -90,6 +91,7 @@ def sql_high_balance_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_over_views(spark, HIGH_BALANCE_SQL, customer=table(spark, data_dir, "customer"))
 
 
+NTZ_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 PART_CSV_SCHEMA = ("p_partkey INT, p_name STRING, p_brand STRING, p_type STRING, p_size INT, "
                    "p_retailprice DOUBLE")
 
@@ -101,6 +103,18 @@ def csv_roundtrip_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, folder)
 
 
+ORDER_JSON_SCHEMA = ("o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "
+                     "o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING")
+
+
+def jsonl_roundtrip_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders written as JSON lines, one object a line, and read back with every value."""
+    folder = f"{run_dir(spark, 'jsonl_roundtrip_orders')}/orders"
+    columns = [F.col(c.name).cast(c.dataType) for c in StructType.fromDDL(ORDER_JSON_SCHEMA)]
+    table(spark, data_dir, "orders").select(*columns).write.option("timestampNTZFormat", NTZ_MICROS).json(folder)
+    return spark.read.schema(ORDER_JSON_SCHEMA).option("timestampNTZFormat", NTZ_MICROS).json(folder)
+
+
 # Expected results of the jobs above, as DuckDB SQL.
 SEGMENT_BALANCE_STATS_SQL = """
 SELECT c_mktsegment, count(*) AS customer_count, avg(c_acctbal) AS avg_balance,
@@ -156,3 +170,8 @@ SQL_HIGH_BALANCE_CUSTOMERS_SQL = HIGH_BALANCE_SQL
 CSV_ROUNDTRIP_PARTS_SQL = """
 SELECT CAST(p_partkey AS INTEGER) AS p_partkey, p_name, p_brand, p_type, p_size, p_retailprice
 FROM part"""
+
+JSONL_ROUNDTRIP_ORDERS_SQL = """
+SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, CAST(o_orderdate AS TIMESTAMP) AS o_orderdate,
+       o_orderpriority
+FROM orders"""
