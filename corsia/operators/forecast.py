@@ -65,6 +65,17 @@ def forecast_features(grid: DataFrame, slots: DataFrame, indexed: DataFrame, wea
         (F.col("overlap_count") > 0).alias("has_event"), "target_15", "target_30")
 
 
+def _steps_ahead(ci: str, d: str, steps: tuple[int, int]) -> list[F.Column]:
+    """The index ``steps`` slots after one with index ``ci`` and last difference ``d``."""
+    e, total, found = F.col("drift") + F.col("phi") * F.col(d), F.lit(0.0), []
+    for k in range(1, max(steps) + 1):
+        total = total + e
+        if k in steps:
+            found.append(F.col(ci) + total)
+        e = F.col("drift") + F.col("phi") * e
+    return found
+
+
 def arima_110_drift(features: DataFrame, cutoff, steps: tuple[int, int] = (3, 6)) -> DataFrame:
     """Per-zone ARIMA(1,1,0) with drift fitted by least squares, forecast past the last slot.
 
@@ -89,15 +100,53 @@ def arima_110_drift(features: DataFrame, cutoff, steps: tuple[int, int] = (3, 6)
     out = fit.select("zone_id", F.col("_last.window_start").alias("last_window_start"),
                      phi.alias("phi"), drift.alias("drift"), F.col("_last.ci").alias("_ci"),
                      F.col("_last.d").alias("_d"))
-    e = F.col("drift") + F.col("phi") * F.col("_d")
-    total, horizon = F.lit(0.0), {}
-    for k in range(1, max(steps) + 1):
-        total = total + e
-        if k in steps:
-            horizon[k] = F.col("_ci") + total
-        e = F.col("drift") + F.col("phi") * e
+    near, far = _steps_ahead("_ci", "_d", steps)
     return out.select("zone_id", "last_window_start", "phi", "drift",
-                      horizon[steps[0]].alias("next_15min"), horizon[steps[1]].alias("next_30min"))
+                      near.alias("next_15min"), far.alias("next_30min"))
+
+
+def rolling_forecasts(features: DataFrame, split_at) -> DataFrame:
+    """Both forecasts of every slot from ``split_at`` on, each made from that slot itself.
+
+    ``arima_15`` and ``arima_30`` continue the slot with the recurrence fitted before
+    ``split_at``, and are null when the slot or the one before has no index or the zone no fit.
+    ``pred_15`` and ``pred_30`` come from forests trained before ``split_at``.  The slot's
+    ``ci`` and the targets it was to forecast come along.
+    """
+    later = features.where((F.col("window_start") >= split_at) & F.col("ci").isNotNull())
+    fit = arima_110_drift(features, split_at).select("zone_id", "phi", "drift")
+    near, far = _steps_ahead("ci", "_d", (3, 6))
+    arima = (later.withColumn("_d", F.col("ci") - F.col("ci_lag1")).join(fit, "zone_id", "left")
+             .select("zone_id", "window_start", "ci", "target_15", "target_30",
+                     near.alias("arima_15"), far.alias("arima_30")))
+    return arima.join(forest_predictions(fit_forests(features, split_at), later), ["zone_id", "window_start"])
+
+
+def mean_or_other(a: str, b: str) -> F.Column:
+    """The mean of two forecasts; a missing one yields the other."""
+    return F.coalesce((F.col(a) + F.col(b)) / 2, F.col(a), F.col(b))
+
+
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """Count, RMSE, MAE and R squared of every model per horizon, over the same rows.
+
+    A row counts for a horizon when its target and both forecasts exist.  One aggregation
+    without keys measures everything, so a model without rows still has its line.
+    """
+    lines = []
+    for minutes in (15, 30):
+        target, arima, forest = (F.col(f"{c}_{minutes}") for c in ("target", "arima", "pred"))
+        counted = target.isNotNull() & arima.isNotNull() & forest.isNotNull()
+        models = {"arima": arima, "forest": forest, "blend": (arima + forest) / 2, "persistence": F.col("ci")}
+        for name, value in models.items():
+            error = F.when(counted, value - target)
+            n, squares = F.count(error), F.sum(error * error)
+            spread = F.var_pop(F.when(counted, target)) * n
+            lines.append(F.struct(
+                F.lit(name).alias("model"), F.lit(minutes).alias("horizon_min"), n.alias("n"),
+                F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+                (F.lit(1.0) - F.try_divide(squares, spread)).alias("r2")))
+    return forecasts.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 FOREST_FEATURES = ["ci", "ci_lag1", "ci_lag2", "ci_lag3", "ci_week_ago", "hour", "weekday",
@@ -115,11 +164,16 @@ def forest_inputs(features: DataFrame) -> DataFrame:
 
 
 def fit_forests(features: DataFrame, split_at, seed: int = 42, num_trees: int = 20,
-                max_depth: int = 6) -> dict:
-    """One random forest per horizon, trained on slots before ``split_at`` with a target."""
-    data = forest_inputs(features.where(F.col("window_start") < split_at))
+                max_depth: int = 6, known_targets: bool = False) -> dict:
+    """One random forest per horizon, trained on slots before ``split_at`` with a target.
+
+    With ``known_targets`` the target's own slot must lie before ``split_at`` too, as when
+    forecasting from that moment on.
+    """
+    rows = forest_inputs(features.where(F.col("window_start") < split_at))
     models = {}
-    for target in ("target_15", "target_30"):
+    for target, ahead in (("target_15", 900), ("target_30", 1800)):
+        data = rows.where(add_seconds("window_start", ahead) < split_at) if known_targets else rows
         rf = RandomForestRegressor(featuresCol="features", labelCol=target, numTrees=num_trees,
                                    maxDepth=max_depth, seed=seed)
         models[target] = rf.fit(data.where(F.col(target).isNotNull()))

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def cheapest_edges(edges: DataFrame) -> DataFrame:
     """One edge per (src, dst): the cheapest of parallel and repeated segments."""
     return (edges.groupBy("src", "dst").agg(F.min("cost").alias("cost"))
@@ -55,7 +54,7 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None
                    checkpoint_every: int = 4, doublings: int = 1) -> DataFrame:
     """``(origin, destination, travel_s, hops, prev_node)`` for every node reachable from an origin.
 
-    ``edges(src, dst, cost)`` with positive costs; ``origins(node)``.  The
+    ``edges(src, dst, cost)`` with positive costs of any type that adds up and compares; ``origins(node)``.  The
     origin itself is not a destination.
     """
     spark = edges.sparkSession
@@ -67,7 +66,7 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None
         F.col("src").alias("_src"), F.col("dst").alias("_dst"), F.col("cost").alias("_ecost"),
         F.col("hops").alias("_ehops"), F.col("last").alias("_elast"))
     start = origins.select(F.col("node").alias("origin"), F.col("node"),
-                           F.lit(0.0).alias("cost"), F.lit(0).alias("hops"),
+                           F.lit(0).cast(edges.schema["cost"].dataType).alias("cost"), F.lit(0).alias("hops"),
                            F.lit(None).cast("long").alias("prev")).distinct()
     state = start.repartition(n, "origin", "node").checkpoint()
     frontier = state
@@ -103,3 +102,22 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None
     return (state.where(F.col("node") != F.col("origin"))
             .select("origin", F.col("node").alias("destination"), F.col("cost").alias("travel_s"),
                     F.col("hops").cast("int").alias("hops"), F.col("prev").alias("prev_node")))
+
+
+def node_lists(paths: DataFrame, pairs: DataFrame, steps: int = 8) -> DataFrame:
+    """``pairs(origin, destination)`` with ``route``: the nodes of its cheapest path, both ends included.
+
+    Follows ``prev_node`` of ``cheapest_paths`` back from each destination, ``steps`` nodes
+    between checkpoints.  Every step is cheaper than the one before, so the walk ends.
+    """
+    back = paths.select("origin", F.col("destination").alias("_at"), "prev_node").checkpoint()
+    walk = pairs.select("origin", "destination", F.col("destination").alias("_at"), F.array("destination").alias("route"))
+    while True:
+        for _ in range(steps):
+            walk = walk.join(back, ["origin", "_at"], "left").select(
+                "origin", "destination", F.coalesce("prev_node", "_at").alias("_at"),
+                F.when(F.col("prev_node").isNull(), F.col("route"))
+                .otherwise(F.concat(F.array("prev_node"), F.col("route"))).alias("route"))
+        walk = walk.checkpoint()
+        if walk.where(F.col("_at") != F.col("origin")).isEmpty():
+            return walk.drop("_at")

@@ -31,6 +31,10 @@ READING_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+# A sensor's JSON message; numbers are read as text, so one odd value does not spoil the others.
+SENSOR_MESSAGE = ("struct<sensor_id: string, timestamp: string, location: struct<lat: string, lon: string>, "
+                  "measurements: struct<vehicle_count: string, avg_speed_kmh: string, occupancy_percentage: string>>")
+
 # Validation bounds of a delivered reading.
 EARLIEST_VALID = "2020-01-01T00:00:00Z"
 SPEED_RANGE = (0.0, 200.0)
@@ -42,6 +46,23 @@ WINDOW_COLUMNS = ["zone_id", "window_start", "window_end", "reading_count", "avg
                   "total_vehicles", "speed_stddev"]
 
 
+def decode_sensor_messages(messages: DataFrame) -> DataFrame:
+    """``messages(payload, received_at)`` with typed reading columns beside the payload.
+
+    An absent key and a JSON null are both null, as is a value of the wrong type.  sensor_id is
+    null exactly when the payload is not one JSON object with a sensor_id: the payload is read as
+    the only element of a list, so text after the object counts as an error.
+    """
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<{SENSOR_MESSAGE}>")
+    m = F.col("_m")
+    return messages.withColumn("_m", F.when(F.size(listed) == 1, listed[0])).select(
+        "payload", m["sensor_id"].alias("sensor_id"), F.try_to_timestamp(m["timestamp"]).alias("timestamp"),
+        m["location"]["lat"].try_cast("double").alias("lat"), m["location"]["lon"].try_cast("double").alias("lon"),
+        m["measurements"]["vehicle_count"].try_cast("long").alias("vehicle_count"),
+        m["measurements"]["avg_speed_kmh"].try_cast("double").alias("avg_speed_kmh"),
+        m["measurements"]["occupancy_percentage"].try_cast("double").alias("occupancy_percentage"), "received_at")
+
+
 def flatten_sensor_documents(readings: DataFrame) -> DataFrame:
     """Nested sensor documents as flat typed columns; no row or value is changed."""
     return readings.select(
@@ -151,7 +172,7 @@ def assign_reading_zone(readings: DataFrame, registry: DataFrame) -> DataFrame:
 
 def window_aggregates(readings: DataFrame, width_s: int = 300, time: str = "timestamp",
                       speed: str = "avg_speed_kmh", vehicles: str = "vehicle_count",
-                      keys: tuple[str, ...] = ("zone_id",)) -> DataFrame:
+                      keys: tuple[str, ...] = ("zone_id",), more: tuple[F.Column, ...] = ()) -> DataFrame:
     """Per key and tumbling window: count, mean speed, vehicles, sample deviation of speed.
 
     Every aggregate is algebraic, so tasks combine partial results before the
@@ -160,7 +181,7 @@ def window_aggregates(readings: DataFrame, width_s: int = 300, time: str = "time
     start = bucket_start(time, width_s)
     out = (readings.groupBy(*keys, start.alias("window_start"))
            .agg(F.count(F.lit(1)).alias("reading_count"), F.avg(speed).alias("avg_speed"),
-                F.sum(vehicles).alias("total_vehicles"), F.stddev_samp(speed).alias("speed_stddev")))
+                F.sum(vehicles).alias("total_vehicles"), F.stddev_samp(speed).alias("speed_stddev"), *more))
     return out.withColumn("window_end", add_seconds("window_start", width_s))
 
 
@@ -170,6 +191,14 @@ def zone_window_stats(clean: DataFrame, width_s: int = 300) -> DataFrame:
     return out.select(*WINDOW_COLUMNS)
 
 
+def windows_with_late_counts(clean: DataFrame, lateness_s: int, width_s: int = 300) -> DataFrame:
+    """Zone windows with ``late_count``: readings that arrived over ``lateness_s`` after the window's end."""
+    last = add_seconds(bucket_start("timestamp", width_s), width_s + lateness_s)
+    late = F.count_if(F.col("received_at") > last).alias("late_count")
+    return (window_aggregates(clean.where(F.col("zone_id").isNotNull()), width_s, more=(late,))
+            .select(*WINDOW_COLUMNS, "late_count"))
+
+
 def congestion_alerts(windows: DataFrame) -> DataFrame:
     """Congested windows with their alert level; other windows are absent."""
     return (windows.where(is_congested())

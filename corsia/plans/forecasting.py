@@ -67,7 +67,7 @@ def blended(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
     """Blended forecasts per zone with the slot they start from."""
     feats = forecast_features(spark, data_dir).checkpoint()
     arima = fc.arima_110_drift(feats, utc_instant(cutoff)).checkpoint()
-    models = fc.fit_forests(feats, utc_instant(cutoff))
+    models = fc.fit_forests(feats, utc_instant(cutoff), known_targets=True)
     at_last = feats.join(arima.select("zone_id", F.col("last_window_start").alias("window_start")),
                          ["zone_id", "window_start"])
     return fc.blend(arima, fc.forest_predictions(models, at_last), weight)
@@ -78,6 +78,16 @@ def forecast_blend(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
     return blended(spark, data_dir, cutoff, weight).select("zone_id", "next_15min", "next_30min")
 
 
+def rolling_forecasts(spark: SparkSession, data_dir: str, split_at: str = SPLIT_AT) -> DataFrame:
+    """Both parts of the forecast of every window from ``split_at`` on; see the operator."""
+    return fc.rolling_forecasts(forecast_features(spark, data_dir).checkpoint(), utc_instant(split_at))
+
+
+def compare_forecast_models(spark: SparkSession, data_dir: str, split_at: str = SPLIT_AT) -> DataFrame:
+    """Errors of ARIMA, forest, their mean and a standstill forecast, per horizon, after ``split_at``."""
+    return fc.forecast_errors(rolling_forecasts(spark, data_dir, split_at))
+
+
 # Expected results, as DuckDB SQL.
 def _windows_sql() -> str:
     from corsia.plans.traffic import INDEXED_SQL

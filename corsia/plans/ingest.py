@@ -15,7 +15,7 @@ from corsia.operators.stores import append_new_rows
 from corsia.plans.common import table
 from corsia.sources.streams import read_table_stream
 from corsia.streaming.ingest import with_earlier_deliveries
-from corsia.workspace import landed_version, store_dir, use_utc
+from corsia.workspace import landed_version, run_dir, store_dir, use_utc
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("sensor_id", T.StringType()), T.StructField("timestamp", T.TimestampType()),
@@ -80,6 +80,18 @@ def quarantine_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("sensor_id", "timestamp", "received_at", "reason"))
 
 
+def parse_sensor_messages(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Typed readings of a stream of JSON messages ``(payload, received_at)``, repeats included."""
+    from corsia.streaming.ingest import start_sensor_decoding
+
+    use_utc(spark)
+    base = run_dir(spark, "sensor_messages")
+    start_sensor_decoding(spark, messages, f"{base}/readings", f"{base}/rejected", f"{base}/checkpoint").awaitTermination()
+    schema = ("sensor_id STRING, timestamp TIMESTAMP, lat DOUBLE, lon DOUBLE, vehicle_count BIGINT, "
+              "avg_speed_kmh DOUBLE, occupancy_percentage DOUBLE, received_at TIMESTAMP, batch_id BIGINT")
+    return spark.read.schema(schema).parquet(f"{base}/readings").drop("batch_id")
+
+
 def run_device_ingest(spark: SparkSession, data_dir: str) -> dict[str, str]:
     from corsia.streaming.ingest import start_device_ingest
 

@@ -77,6 +77,20 @@ def start_sensor_ingest(spark: SparkSession, readings: DataFrame,
     return _start(readings, handle, checkpoint, "sensor_ingest", available_now, interval)
 
 
+def start_sensor_decoding(spark: SparkSession, messages: DataFrame, readings: str, rejected: str,
+                          checkpoint: str, available_now: bool = True, interval: str = "30 seconds") -> StreamingQuery:
+    """Decode the sensor topic's JSON messages; those that cannot be decoded are set aside."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = tr.decode_sensor_messages(batch).persist()
+        usable = F.col("sensor_id").isNotNull()
+        write_batch_once(spark, decoded.where(usable).drop("payload"), readings, batch_id)
+        write_batch_once(spark, decoded.where(~usable).select("payload", "received_at"), rejected, batch_id)
+        decoded.unpersist()
+
+    return _start(messages, handle, checkpoint, "sensor_decoding", available_now, interval)
+
+
 def start_device_ingest(spark: SparkSession, messages: DataFrame, positions: str, quarantine: str,
                         checkpoint: str, available_now: bool = True,
                         interval: str = "30 seconds") -> StreamingQuery:

@@ -17,15 +17,29 @@ from corsia.operators.routing import cheapest_paths
 from corsia.operators.stores import append_new_rows, read_if_exists, write_batch_once
 
 
-def live_edges(segments: DataFrame, speeds: DataFrame) -> DataFrame:
-    """Segment travel times at the zone's live mean speed, capped by the speed limit."""
+# Traffic that stands still moves on again; it is taken to crawl at this speed.
+CRAWL_KMH = 5.0
+
+
+def timed_segments(segments: DataFrame, speeds: DataFrame) -> DataFrame:
+    """``(src, dst, free_s, live_s)``: segment travel times at the speed limit and now.
+
+    A segment runs at its zone's mean speed, at least CRAWL_KMH and at most the limit; without
+    a speed for its zone it runs at the limit.
+    """
     seg = segments.where((F.col("length_m") > 0) & (F.col("speed_limit_kmh") > 0))
-    live = speeds.where(F.col("avg_speed") > 0).select("zone_id", F.col("avg_speed").alias("_live"))
+    live = speeds.where("avg_speed is not null").select("zone_id", F.greatest("avg_speed", F.lit(CRAWL_KMH)).alias("_live"))
     limit = F.col("speed_limit_kmh").cast("double")
     speed = F.least(limit, F.coalesce(F.col("_live"), limit))
     return (seg.join(live, "zone_id", "left")
             .select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
-                    (F.col("length_m") / (speed / 3.6)).alias("cost")))
+                    (F.col("length_m") / (limit / 3.6)).alias("free_s"),
+                    (F.col("length_m") / (speed / 3.6)).alias("live_s")))
+
+
+def live_edges(segments: DataFrame, speeds: DataFrame) -> DataFrame:
+    """Segments with their travel time in current traffic as cost."""
+    return timed_segments(segments, speeds).select("src", "dst", F.col("live_s").alias("cost"))
 
 
 def start_route_refresh(spark: SparkSession, final_windows: DataFrame,

@@ -132,6 +132,75 @@ def test_zone_documents_parse_back(spark, small_dir):
     assert sum(d.next_15min is not None for d in docs) == forecasting.forecast_blend(spark, small_dir).count()
 
 
+def test_documents_carry_the_forecast_made_at_their_window(spark, small_dir):
+    docs = {(r.zone_id, r.window_start): json.loads(r.document)["predictions"]
+            for r in stores.zone_snapshot_documents_with_predictions(spark, small_dir).collect()}
+    assert len(docs) == traffic.indexed(spark, small_dir).count()
+    made = {(r.zone_id, r.window_start): r for r in forecasting.rolling_forecasts(spark, small_dir).collect()}
+    assert made
+    for key, found in docs.items():
+        parts = [v for v in (made[key].arima_15, made[key].pred_15) if v is not None] if key in made else []
+        if parts:
+            assert found["next_15min"] == pytest.approx(sum(parts) / len(parts))
+        else:
+            assert found == {"next_15min": None, "next_30min": None}
+
+
+def test_forecast_errors_follow_their_laws(spark):
+    # Made-up forecasts: the second row lacks one part and must not count.
+    rows = [("A", 0.5, 0.6, 0.7, 0.4, 0.4, 0.8, 0.8), ("A", 0.5, 0.9, None, None, 0.1, 0.8, 0.8), ("B", 0.2, 0.2, None, 0.3, 0.3, 0.1, 0.1)]
+    made = spark.createDataFrame(rows, "zone_id string, ci double, target_15 double, target_30 double, "
+                                 "arima_15 double, arima_30 double, pred_15 double, pred_30 double")
+    found = {(r.model, r.horizon_min): r for r in forecasting.fc.forecast_errors(made).collect()}
+    assert len(found) == 8 and {r.n for k, r in found.items() if k[1] == 15} == {2}
+    assert found["persistence", 15].mae == pytest.approx(0.05) and found["arima", 15].mae == pytest.approx(0.15)
+    assert found["blend", 15].rmse == pytest.approx(0.0)
+    assert found["arima", 30].n == 1 and found["arima", 30].r2 is None
+    empty = forecasting.fc.forecast_errors(made.limit(0)).collect()
+    assert len(empty) == 8 and all(r.n == 0 and r.rmse is None and r.r2 is None for r in empty)
+
+
+def test_late_window_corrections_leave_a_complete_table_alone(spark, small_dir):
+    from corsia.operators.stores import committed_versions, current_table
+    from corsia.workspace import store_dir
+
+    stores.correct_late_windows(spark, small_dir)
+    folder = store_dir(spark, "corrected_windows", small_dir)
+    before = committed_versions(spark, folder)
+    stores.correct_late_windows(spark, small_dir)
+    assert committed_versions(spark, folder) == before
+    assert_matches(current_table(spark, folder), traffic.ZONE_WINDOW_STATS_SQL, small_dir)
+
+
+def test_suggested_routes_are_paths_and_save_time(spark):
+    # A made-up town: 1-3-2 is usual and jammed, 1-4-2 takes as long when free, 1-2 is slow.
+    timed = [(1, 3, 10.0, 90.0), (3, 2, 10.0, 10.0), (1, 4, 10.0, 40.0), (4, 2, 10.0, 10.0), (1, 2, 30.0, 30.0), (2, 1, 5.0, 5.0), (2, 1, 5.0, 6.0)]
+    segments = spark.createDataFrame(timed, "src long, dst long, free_s double, live_s double")
+    hubs = spark.createDataFrame([(1,), (2,), (9,)], "node long")
+    found = {(r.origin, r.destination): r for r in routes.suggested_routes(segments, hubs).collect()}
+    assert set(found) == {(1, 2), (2, 1)}
+    assert found[1, 2].route == [1, 2] and found[1, 2].usual_s == pytest.approx(50) and found[1, 2].saved_s == pytest.approx(20)
+    assert found[2, 1].route == [2, 1] and found[2, 1].saved_s == pytest.approx(0)
+
+
+def test_registered_routes_add_up(spark, small_dir):
+    live = {(r.origin, r.destination): r.travel_s for r in routes.live_route_times(spark, small_dir).collect()}
+    rows = routes.alternative_routes(spark, small_dir).collect()
+    assert rows
+    for r in rows:
+        assert r.travel_s == pytest.approx(live[r.origin, r.destination]) and r.saved_s > -1e-6
+        assert r.route[0] == r.origin and r.route[-1] == r.destination and len(set(r.route)) == len(r.route)
+        assert all(live[r.origin, a] < live[r.origin, b] for a, b in zip(r.route[1:], r.route[2:], strict=False))
+
+
+def test_standing_traffic_crawls(spark):
+    from corsia.streaming.routes import live_edges
+
+    segments = spark.createDataFrame([(1, 2, 100.0, 50, "Z")], "from_node long, to_node long, length_m double, speed_limit_kmh int, zone_id string")
+    still = spark.createDataFrame([("Z", 0.0)], "zone_id string, avg_speed double")
+    assert live_edges(segments, still).first().cost == pytest.approx(72.0)
+
+
 def test_live_routes_are_never_faster_than_free_flow(spark, small_dir):
     rows = routes.live_route_times(spark, small_dir).collect()
     assert rows and all(r.travel_s >= r.free_flow_s - 1e-9 for r in rows)
