@@ -7,14 +7,19 @@ no refit.  Metrics are single aggregations over the scored rows.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corsia.functions.hashing import hash_fold, split_side
+from corsia.operators.stores import committed_versions
+from corsia.workspace import mark_complete
 
 
 def labelled_rows(df: DataFrame, features: list[str], label: str) -> DataFrame:
@@ -141,15 +146,6 @@ def check_folds(df: DataFrame, folds: int = 3) -> None:
         raise ValueError("every fold needs rows of both labels")
 
 
-class GridSearch:
-    """Mean validation AUC per grid point and the best point refitted on all training rows."""
-
-    def __init__(self, avg_metrics: list[float], best_index: int, best_model: PipelineModel):
-        self.avgMetrics = avg_metrics
-        self.best_index = best_index
-        self.bestModel = best_model
-
-
 def _auc_evaluator() -> BinaryClassificationEvaluator:
     # Rank by the positive-class probability: a tree's raw prediction is leaf
     # counts, which do not order rows by churn share.
@@ -157,55 +153,23 @@ def _auc_evaluator() -> BinaryClassificationEvaluator:
                                          numBins=0)
 
 
-def cross_validate(spark: SparkSession, train: DataFrame, features: list[str], estimator,
-                   grid: list[dict], folds: int = 3, parallelism: int = 4) -> GridSearch:
-    """Grid search by k-fold cross-validation on AUC, refitting the best point on ``train``.
+def cross_validate(train: DataFrame, features: list[str], estimator, grid: list[dict],
+                   folds: int = 3) -> CrossValidatorModel:
+    """Grid search by cross-validation on AUC, refitting the best point on ``train``.
 
-    ``train`` must carry the ``fold`` column; fold ``i`` validates a model fitted
-    on the other folds, and the scaler is part of the pipeline, so each fold
-    fits its own.  Grid points run in up to ``parallelism`` threads, each an
-    ``InheritableThread`` with its own copy of the session's local properties
-    (pool threads that share one copy race on Spark's execution ids).
+    The ``fold`` column of ``train`` names the fold that each row validates.  The scaler is part
+    of the pipeline, so each fold fits its own.
     """
-    from pyspark import InheritableThread
-
-    pipeline = Pipeline(stages=feature_stages(features) + [estimator])
-    maps = [{getattr(estimator, k): v for k, v in point.items()} for point in grid] or [{}]
-    ev = _auc_evaluator()
-    splits = [(train.where(F.col("fold") != i).persist(), train.where(F.col("fold") == i).persist())
-              for i in range(folds)]
-    metrics: list[float | None] = [None] * len(maps)
-    errors: list[BaseException] = []
-
-    def score(j: int) -> None:
-        try:
-            total = 0.0
-            for fit_rows, check_rows in splits:
-                total += ev.evaluate(pipeline.fit(fit_rows, maps[j]).transform(check_rows))
-            metrics[j] = total / folds
-        except BaseException as exc:
-            errors.append(exc)
-
-    for lo in range(0, len(maps), max(1, parallelism)):
-        threads = [InheritableThread(score, args=(j,), session=spark)
-                   for j in range(lo, min(len(maps), lo + max(1, parallelism)))]
-        for t in threads:
-            t.start()
-        for t in threads:
-            t.join()
-        if errors:
-            raise errors[0]
-    for fit_rows, check_rows in splits:
-        fit_rows.unpersist()
-        check_rows.unpersist()
-    best = max(range(len(maps)), key=lambda j: metrics[j])
-    return GridSearch([float(m) for m in metrics], best, pipeline.fit(train, maps[best]))
+    search = CrossValidator(estimator=Pipeline(stages=feature_stages(features) + [estimator]),
+                            estimatorParamMaps=[{getattr(estimator, k): v for k, v in point.items()} for point in grid],
+                            evaluator=_auc_evaluator(), numFolds=folds, foldCol="fold", parallelism=1)
+    return search.fit(train)
 
 
 def grid_table(spark: SparkSession, cv_model, grid: list[dict], names: dict[str, tuple[str, str]]) -> DataFrame:
     """One row per grid point with ``mean_auc`` and ``best`` on the single best point."""
     metrics = list(cv_model.avgMetrics)
-    best = cv_model.best_index
+    best = max(range(len(metrics)), key=metrics.__getitem__)
     rows = [tuple(point[p] for p in names) + (float(metrics[i]), i == best)
             for i, point in enumerate(grid)]
     schema = ", ".join(f"{alias} {typ}" for alias, typ in names.values())
@@ -236,3 +200,18 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def publish_model(spark: SparkSession, model: PipelineModel, store: str) -> None:
+    """Make a fitted pipeline the store's model; a failed save leaves the last one in force."""
+    path = f"{store}/{time.time_ns():020d}"
+    save_model(model, path)
+    mark_complete(spark, path)
+
+
+def published_model(spark: SparkSession, store: str) -> PipelineModel:
+    """The pipeline published last."""
+    versions = committed_versions(spark, store)
+    if not versions:
+        raise FileNotFoundError(f"no model in {store}: train one first")
+    return load_model(versions[-1])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corsia.operators import ml
 from corsia.plans.common import table
-from corsia.workspace import run_dir
+from corsia.workspace import run_dir, store_dir
 
 FEATURES = ["area_m2", "rooms", "bathrooms", "year_built", "has_garage", "distance_center_km"]
 KEY = "sale_id"
@@ -96,12 +96,23 @@ def compare_house_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def score_unsold_houses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the linear pipeline, reload it and price listings not sold yet."""
+def train_price_model(spark: SparkSession, data_dir: str) -> None:
+    """Fit the linear pipeline and publish it for scoring jobs."""
     model, _ = fit_linear(spark, data_dir)
-    path = ml.save_model(model, f"{run_dir(spark, 'score_unsold_houses')}/linear")
+    ml.publish_model(spark, model, store_dir(spark, "price_model", data_dir))
+
+
+def price_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price listings not sold yet by the published pipeline; trains nothing."""
+    model = ml.published_model(spark, store_dir(spark, "price_model", data_dir))
     rows = ml.unlabelled_rows(table(spark, data_dir, "house_sales"), FEATURES, "price")
-    return ml.load_model(path).transform(rows).select(KEY, "prediction")
+    return model.transform(rows).select(KEY, "prediction")
+
+
+def score_unsold_houses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and publish the price pipeline, then run the pricing job on it."""
+    train_price_model(spark, data_dir)
+    return price_listings(spark, data_dir)
 
 
 # Expected results, as DuckDB SQL.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corsia.functions.time import utc_instant
+from corsia.functions.time import add_seconds, utc_date, utc_instant
 from corsia.operators import traffic as tr
 from corsia.plans.common import table
 
@@ -34,6 +34,11 @@ def windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.zone_window_stats(clean(spark, data_dir))
 
 
+def windows_between(spark: SparkSession, data_dir: str, start: Column, end: Column) -> DataFrame:
+    """Complete zone windows of the days from ``start`` to ``end``; the archive's other days are not read."""
+    return tr.zone_window_stats(clean(spark, data_dir).where(F.col("day").between(utc_date(start), utc_date(end))))
+
+
 def indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.with_congestion_index(windows(spark, data_dir), table(spark, data_dir, "zones"))
 
@@ -70,7 +75,10 @@ def current_zone_state_rows(spark: SparkSession, data_dir: str, now: str = NOW)
 
 def active_alerts(spark: SparkSession, data_dir: str, now: str = NOW,
                   max_age_s: int = 900) -> DataFrame:
-    return tr.active_alerts(current_zone_state_rows(spark, data_dir, now), utc_instant(now), max_age_s)
+    at = utc_instant(now)
+    recent = windows_between(spark, data_dir, add_seconds(at, -max_age_s - 300), at)
+    current = tr.current_zone_state(tr.with_congestion_index(recent, table(spark, data_dir, "zones")), at)
+    return tr.active_alerts(current, at, max_age_s)
 
 
 def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +88,8 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_history(spark: SparkSession, data_dir: str, zone: str = "ZN-01",
                  start: str = "2025-03-03T00:00:00Z", end: str = NOW) -> DataFrame:
-    return tr.zone_history(windows(spark, data_dir), zone, utc_instant(start), utc_instant(end))
+    first, last = utc_instant(start), utc_instant(end)
+    return tr.zone_history(windows_between(spark, data_dir, first, add_seconds(last, 300)), zone, first, last)
 
 
 def hourly_rollup_rows(spark: SparkSession, data_dir: str) -> DataFrame:

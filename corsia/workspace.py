@@ -65,6 +65,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(conf).exists(hpath))
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a folder as wholly written, as Spark does for its tables."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+
+
 def landed_version(spark: SparkSession, path: str) -> str:
     """What tells a landed table from a later one at the same path.
 

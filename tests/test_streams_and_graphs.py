@@ -208,20 +208,35 @@ def test_route_refresh_follows_finished_windows(spark, scratch):
     assert abs(second[3] - 108.0) < 1e-9 and abs(second[2] - 180.0) < 1e-9
 
 
-def test_grid_search_matches_mllib_cross_validator(spark, small_dir):
-    from pyspark.ml import Pipeline
-    from pyspark.ml.tuning import CrossValidator
-
+def test_grid_search_reports_the_mean_auc_of_the_folds(spark, small_dir):
     train, _ = churn.sides(spark, small_dir)
     train = ml.with_folds(train, "customer_id").persist()
-    grid = [{"maxDepth": d, "minInstancesPerNode": m} for d in (2, 4) for m in (1, 5)]
-    ours = ml.cross_validate(spark, train, churn.FEATURES, churn.tree(), grid)
-    est = churn.tree()
-    cv = CrossValidator(estimator=Pipeline(stages=ml.feature_stages(churn.FEATURES) + [est]),
-                        estimatorParamMaps=[{getattr(est, k): v for k, v in p.items()} for p in grid],
-                        evaluator=ml._auc_evaluator(), numFolds=3, foldCol="fold", parallelism=1)
-    theirs = cv.fit(train)
-    assert [round(x, 12) for x in ours.avgMetrics] == [round(x, 12) for x in theirs.avgMetrics]
+    grid = [{"maxDepth": 2}, {"maxDepth": 4}]
+    found = ml.cross_validate(train, churn.FEATURES, churn.tree(), grid)
+    for point, got in zip(grid, found.avgMetrics, strict=True):
+        by_hand = []
+        for fold in range(3):
+            model = ml.fit_pipeline(train.where(F.col("fold") != fold), churn.FEATURES, churn.tree(**point))
+            by_hand.append(ml.auc(ml.scored_classes(model, train.where(F.col("fold") == fold), "customer_id"), "probability"))
+        assert abs(sum(by_hand) / 3 - got) < 1e-9
+
+
+def test_scoring_loads_the_published_model_without_training(spark, small_dir, monkeypatch):
+    want = rows_of(churn.score_new_customers(spark, small_dir).collect())
+    priced = rows_of(houses.score_unsold_houses(spark, small_dir).collect())
+    monkeypatch.setattr(ml, "fit_pipeline", None)
+    assert rows_of(churn.score_customers(spark, small_dir).collect()) == want
+    assert rows_of(houses.price_listings(spark, small_dir).collect()) == priced
+
+
+def test_history_and_alerts_read_only_their_days(spark, small_dir):
+    one_day = traffic.zone_history(spark, small_dir, start="2025-03-05T00:00:00Z", end="2025-03-05T12:00:00Z")
+    whole = traffic.windows(spark, small_dir).where(
+        "zone_id = 'ZN-01' and window_start >= '2025-03-05 00:00:00' and window_start < '2025-03-05 12:00:00'")
+    assert rows_of(one_day.collect()) == rows_of(whole.collect()) != []
+    for rows in (one_day, traffic.active_alerts(spark, small_dir)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0] and ">=" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_ranking_publisher_ranks_each_finished_window(spark, scratch):
