@@ -239,6 +239,17 @@ def test_history_and_alerts_read_only_their_days(spark, small_dir):
         assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0] and ">=" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_active_alerts_reach_back_over_midnight(spark, small_dir, monkeypatch):
+    # Made-up readings: zone A was congested just before midnight, zone B an hour earlier.
+    rows = spark.sql("""
+        select zone, to_timestamp(at) as timestamp, to_date(at) as day, speed as avg_speed_kmh, 1L as vehicle_count, zone as zone_id
+        from values ('A', '2025-03-04 23:56:00', 5D), ('A', '2025-03-04 23:57:00', 30D),
+                    ('B', '2025-03-04 22:56:00', 5D), ('B', '2025-03-04 22:57:00', 30D) as t(zone, at, speed)""")
+    monkeypatch.setattr(traffic, "clean", lambda *_: rows)
+    found = traffic.active_alerts(spark, small_dir, "2025-03-05T00:05:00Z").collect()
+    assert [(r.zone_id, r.avg_speed, r.alert_level) for r in found] == [("A", 17.5, "moderate")]
+
+
 def test_ranking_publisher_ranks_each_finished_window(spark, scratch):
     import datetime as dt
 
