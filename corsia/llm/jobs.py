@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corsia.llm.language_id import identify_languages
-from corsia.llm.language_model import learn, score_texts
+from corsia.llm.language_model import score_texts
 from corsia.llm.mixing import mix
 from corsia.llm.pieces import encode_pieces
 from corsia.llm.pseudonyms import pseudonymise
@@ -87,7 +87,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document under an n-gram model; one document in seven is held out of training."""
     docs = read_table(spark, data_dir, "documents")
-    scored = score_texts(docs, *learn(docs.where(~held_out(7))))
+    scored = score_texts(docs, ~held_out(7))
     return scored.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

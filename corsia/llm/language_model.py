@@ -1,40 +1,35 @@
-"""Score texts by a smoothed n-gram model, run as an automaton with backoff arcs."""
+"""Score texts by a smoothed n-gram model that keeps every n-gram of its training texts."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from math import log10
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corsia.llm.texts import slices, stored, utf8
+from corsia.llm.texts import utf8
 
 #: Stands for the end of a text; no word holds white space.
 END = b"\n"
-#: Least share of all training tokens for a word, and for a longer n-gram, to have a place in the automaton.
-#: Shares add up to one, so it has at most 500,000 words and 100,000 n-grams of each length, whatever the corpus.
-WORD_SHARE, GRAM_SHARE = 2e-6, 1e-5
-DISCOUNT = 0.5
-SEED = 42
+#: How many occurrences the estimate after a shorter context is worth beside a context's own.
+PRIOR = 50.0
+#: Bits of an n-gram's hash: ten billion different n-grams leave one in 30 million sharing its hash.
+HASH_BITS = 58
+#: Bytes of text whose n-grams one task looks up at once.
+BLOCK_BYTES = 12_000_000
 
 
-class Automaton(NamedTuple):
-    """States are contexts.  An arc reads a word; a state without one fails to a shorter context."""
+class Grams(NamedTuple):
+    """The n-grams of some texts, one after the other, shortest n first."""
 
-    words: dict[bytes, int]  # number of each frequent word
-    counts: np.ndarray  # its occurrences
-    home: np.ndarray  # the state after it, if only it is known
-    arcs: dict[int, tuple[float, int]]  # state * len(words) + word: log10 probability, next state
-    backoff: list[float]  # log10 weight of a state's failure arc
-    fail: list[int]
-    tokens: int
-    kinds: int
+    keys: np.ndarray  # HASH_BITS of a hash, then 1 for single words, then 0
+    ends: list[np.ndarray]  # for each n, the positions of the last words of its n-grams
+    starts: np.ndarray  # position of each text's first word
+    sizes: np.ndarray  # words of each text
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -42,165 +37,122 @@ def tokens_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """word (binary), count over all texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-        flush = lambda: pa.record_batch([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], names=["word", "count"])
-        for batch in slices(batches, "text"):
-            for text in utf8(batch.column("text")):
-                held.update(tokens_of(text))
-            if len(held) > 400_000:
-                yield flush()
-                held.clear()
-        yield flush()
-
-    return docs.select("doc_id", "text").mapInArrow(run, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def count_grams(docs: DataFrame, words: dict[bytes, int], shorter: np.ndarray | None, order: int) -> DataFrame:
-    """gram (its words' numbers as digits), count of the n-grams whose two shorter parts are frequent."""
-    size = len(words)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, kept = [], 0
-
-        def flush() -> pa.RecordBatch:
-            grams, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
-            return pa.record_batch([grams, counts.astype(np.int64)], names=["gram", "count"])
-
-        for batch in slices(batches, "text"):
-            numbers = np.array([words.get(w, -1) for t in utf8(batch.column("text")) for w in (*tokens_of(t), None)], np.int64)
-            part = numbers
-            for k in range(1, order):
-                if k > 1:  # both shorter n-grams have to be frequent
-                    part = np.where(np.isin(part, shorter), part, -1)
-                    whole = (part[:-1] >= 0) & (part[1:] >= 0)
-                    part = np.where(whole, part[:-1] * size + numbers[k:], -1)
-                else:
-                    part = np.where((part[:-1] >= 0) & (part[1:] >= 0), part[:-1] * size + part[1:], -1)
-            held.append(part[part >= 0])
-            kept += len(held[-1])
-            if kept > 3_000_000:
-                yield flush()
-                held, kept = [], 0
-        yield flush()
-
-    return docs.select("doc_id", "text").mapInArrow(run, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-def build(rows: list[tuple[bytes, int]], grams: list[dict[int, int]], frequent: int, tokens: int, kinds: int) -> Automaton:
-    """The automaton of frequent words (``rows``, most frequent first) and n-grams of two words and more.
-
-    An n-gram's probability is its discounted share of its context plus what the context leaves
-    over, times the probability after the shorter context.  One word's is (count + 1) / (tokens +
-    kinds + 1), so unseen words have their part, and all probabilities after a context add up to one.
-    """
-    counts = np.array([c for _, c in rows], np.int64)
-    states: dict[tuple[int, ...], int] = {(): 0}
-    known = {(i,): int(c) for i, c in enumerate(counts[:frequent])}
-    for n, found in enumerate(grams, 2):
-        for code, count in found.items():
-            gram = []
-            for _ in range(n):
-                code, word = divmod(code, frequent)
-                gram.insert(0, word)
-            known[tuple(gram)] = count
-    left = {}
-    for gram, count in known.items():
-        if len(gram) > 1:
-            left[gram[:-1]] = left.get(gram[:-1], 1.0) - (count - DISCOUNT) / known[gram[:-1]]
-            states.setdefault(gram[:-1], len(states))
-
-    def state(context: tuple[int, ...]) -> int:
-        while context not in states:
-            context = context[1:]
-        return states[context]
-
-    def chance(gram: tuple[int, ...]) -> float:
-        if len(gram) == 1:
-            return (counts[gram[0]] + 1) / (tokens + kinds + 1)
-        rest = left.get(gram[:-1], 1.0) * chance(gram[1:])
-        return (known[gram] - DISCOUNT) / known[gram[:-1]] + rest if gram in known else rest
-
-    arcs = {states[g[:-1]] * len(rows) + g[-1]: (log10(chance(g)), state(g)) for g in known if len(g) > 1}
-    home = np.array([states.get((i,), 0) for i in range(len(rows))])
-    return Automaton({w: i for i, (w, _) in enumerate(rows)}, counts, home, arcs,
-                     [log10(left.get(s, 1.0)) for s in states], [state(s[1:]) for s in states], tokens, kinds)
-
-
-def learn(docs: DataFrame, order: int = 3) -> tuple[Automaton, DataFrame]:
-    """The automaton learned from all of ``docs``, and the table of all words' counts."""
-    counts = stored(count_words(docs), "word_counts")
-    tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    rows = [(bytes(r[0]), r[1]) for r in counts.where(F.col("count") >= WORD_SHARE * tokens).collect()]
-    rows.sort(key=lambda r: (-r[1], r[0]))
-    least = max(2, GRAM_SHARE * tokens)
-    frequent = sum(c >= least for _, c in rows)
-    words, grams, shorter = {w: i for i, (w, _) in enumerate(rows[:frequent])}, [], None
+def grams_of(texts: list[bytes], order: int) -> Grams:
+    """All n-grams of up to ``order`` words that lie within one text."""
+    hashed = []
+    for text in texts:
+        words = tokens_of(text)
+        hashed.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+    sizes = np.array([len(h) for h in hashed], np.int64)
+    words, starts = np.concatenate(hashed), np.cumsum(sizes) - sizes
+    place = np.arange(len(words)) - np.repeat(starts, sizes)
+    spare = np.uint64(64 - HASH_BITS)
+    last, keys, ends = words, [words >> spare << np.uint64(2) | np.uint64(2)], [np.arange(len(words))]
     for n in range(2, order + 1):
-        found = count_grams(docs, words, shorter, n).where(F.col("count") >= least).collect() if frequent else []
-        grams.append({r[0]: r[1] for r in found})
-        shorter = np.array(sorted(grams[-1]), np.int64)
-    return build(rows, grams, max(frequent, 1), tokens, kinds), counts
-
-
-def walk(model: Automaton, single: list[float], home: list[int], numbers: list[int]) -> float:
-    """log10 probability of a text, read once from left to right; -1 is a word outside the automaton.
-
-    ``single`` has the words' log10 probabilities without context.  A word outside takes the failure
-    arcs down to the empty context; its own probability is left to the caller.
-    """
-    arcs, backoff, fail, size = model.arcs.get, model.backoff, model.fail, len(model.words)
-    total, state = 0.0, 0
-    for word in numbers:
-        while state:
-            arc = arcs(state * size + word) if word >= 0 else None
-            if arc:
-                total += arc[0]
-                state = arc[1]
-                break
-            total += backoff[state]
-            state = fail[state]
-        else:
-            if word >= 0:
-                total += single[word]
-                state = home[word]
-    return total
-
-
-def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFrame:
+        longer = np.zeros_like(words)
+        longer[1:] = last[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
+        longer = (longer ^ longer >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        last = longer ^ longer >> np.uint64(32)
+        ends.append(np.flatnonzero(place >= n - 1))
+        keys.append(last[ends[-1]] >> spare << np.uint64(2))
+    return Grams(np.concatenate(keys), ends, starts, sizes)
+
+
+def runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Unsigned longs, compressed with their bytes of equal weight side by side."""
+    return pa.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8").ravel()
+
+
+def _asked(order: int, shards: int):
+    """Each different n-gram of a block, with its count in the block's training texts, dealt out by hash."""
+    bounds = np.array([(s << HASH_BITS + 1) // shards for s in range(shards + 1)], np.uint64)
+
+    def run(block: pa.Table) -> pa.Table:
+        grams = grams_of(utf8(block["text"].combine_chunks()), order)
+        learned = np.repeat(block["learned"].to_numpy().astype(np.uint64), grams.sizes)
+        keys = np.sort(grams.keys | np.concatenate([learned[e] for e in grams.ends]))
+        own = keys >> np.uint64(1)
+        first = runs(own)
+        own, counts = own[first], np.add.reduceat(keys & np.uint64(1), first)
+        cuts = np.searchsorted(own, bounds).tolist()
+        spans = list(zip(cuts[:-1], cuts[1:], strict=True))
+        return pa.table({
+            "block": pa.array([block["block"][0].as_py()] * shards, pa.int64()), "shard": pa.array(range(shards), pa.int64()),
+            "size": pa.array([b - a for a, b in spans], pa.int64()),
+            "grams": pa.array([packed(np.diff(own[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+            "counts": pa.array([packed(counts[a:b]) for a, b in spans], pa.binary())})
+
+    return run
+
+
+def _answered(shard: pa.Table) -> pa.Table:
+    """The counts over all blocks of the n-grams that each block asked for, and the shard's words and kinds of word."""
+    sizes = shard["size"].to_pylist()
+    grams = np.concatenate([np.cumsum(unpacked(g, n), dtype=np.uint64) for g, n in zip(shard["grams"].to_pylist(), sizes, strict=True)])
+    counts = np.concatenate([unpacked(c, n) for c, n in zip(shard["counts"].to_pylist(), sizes, strict=True)])
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    first = runs(grams)
+    totals = np.add.reduceat(counts[order], first) if len(first) else counts
+    words = totals[grams[first] & np.uint64(1) == 1]
+    counts[order] = np.repeat(totals, np.diff(first, append=len(grams)))
+    cuts = np.cumsum(sizes)[:-1]
+    return pa.table({
+        "block": shard["block"], "shard": shard["shard"], "size": shard["size"],
+        "counts": pa.array([packed(c) for c in np.split(counts, cuts)], pa.binary()),
+        "tokens": pa.array([int(words.sum())] * len(sizes), pa.int64()), "kinds": pa.array([int((words > 0).sum())] * len(sizes), pa.int64())})
+
+
+def _scored(order: int):
+    """The scores of a block's texts, from the counts of its n-grams."""
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, answers = grams_of(utf8(block["text"].combine_chunks()), order), answers.sort_by("shard")
+        totals = np.concatenate([unpacked(c, n) for c, n in zip(answers["counts"].to_pylist(), answers["size"].to_pylist(), strict=True)])
+        tokens, kinds = (sum(answers[c].to_pylist()) for c in ("tokens", "kinds"))
+        at = np.argsort(grams.keys)
+        counts = np.empty(len(at))
+        counts[at] = np.repeat(totals, np.diff(runs(grams.keys[at]), append=len(at)))
+        shorter, *longer = np.split(counts, np.cumsum([len(e) for e in grams.ends])[:-1])
+        known, chance = shorter > 0, (shorter + 1) / (tokens + kinds + 1)
+        base = np.log10(chance)
+        for ends, found in zip(grams.ends[1:], longer, strict=True):
+            chance[ends] = (found + PRIOR * chance[ends]) / (shorter[ends - 1] + PRIOR)
+            shorter = np.zeros(len(chance))
+            shorter[ends] = found
+        each = lambda values: np.add.reduceat(values, grams.starts)
+        return pa.table({"doc_id": block["doc_id"], "n_tokens": grams.sizes, "n_known": each(known.astype(np.int64)),
+                         "train_tokens": np.full(len(grams.sizes), tokens, np.int64), "base_score": each(base), "score": each(np.log10(chance))})
+
+    return run
+
+
+def score_texts(docs: DataFrame, learned: Column, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every whole text.
 
-    ``score`` is the model's log10 probability of the text, ``base_score`` that of single words alone.
-    Frequent words are scored on the spot; the others look their counts up by a join.  A null or empty
-    text is only its end.  Without any training text all words are unseen.
+    The model learns from the texts where ``learned`` is true.  ``score`` is its log10 probability of
+    the text, ``base_score`` that of single words alone.  One word's probability is (count + 1) /
+    (tokens + kinds + 1), so unseen words have their part.  After a context it is (count of the n-gram +
+    PRIOR * probability after the context without its first word) / (count of the context + PRIOR); all
+    probabilities after a context add up to one.  A null or empty text is only its end.
+
+    Every n-gram counts, however rare.  The table of n-grams is spread over tasks by hash.  Blocks of
+    texts send it each different n-gram once with their own count, so a very common one costs a row's
+    part per block, and get the counts over all texts back.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    unit = log10(model.tokens + model.kinds + 1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = sent.value
-        find, logs, home = own.words.get, np.log10(own.counts + 1), own.home.tolist()
-        single = (logs - unit).tolist()
-        for batch in slices(batches, "text", 2_000_000):
-            out = []
-            for text in utf8(batch.column("text")):
-                words = tokens_of(text)
-                numbers = [find(w, -1) for w in words]
-                rare = np.array([xxhash.xxh64_intdigest(w, SEED) for w, n in zip(words, numbers, strict=True) if n < 0], np.uint64).view(np.int64)
-                known = np.array([n for n in numbers if n >= 0], np.int64)
-                out.append((len(words), len(known), float(logs[known].sum()), walk(own, single, home, numbers) - unit * len(rare), rare))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-            yield pa.record_batch([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True))],
-                                  names=["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
-
-    rows = stored(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>"), "text_scores")
-    seen = counts.select(F.xxhash64("word").alias("rare"), F.log10(F.col("count") + 1).alias("log"))
-    found = (rows.select("doc_id", F.explode("rare").alias("rare")).join(seen, "rare")
-             .groupBy("doc_id").agg(F.sum("log").alias("log"), F.count("*").alias("found")))
-    log = F.coalesce("log", F.lit(0.0))
-    return rows.drop("rare").join(found, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + log - F.col("n_tokens") * unit).alias("base_score"), (F.col("score") + log).alias("score"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, math.ceil(size / block_bytes))
+    rows = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
+    asked = rows.groupBy("block").applyInArrow(_asked(order, blocks), "block long, shard long, size long, grams binary, counts binary")
+    answers = asked.groupBy("shard").applyInArrow(_answered, "block long, shard long, size long, counts binary, tokens long, kinds long")
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _scored(order), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corsia.llm.components import connected_components
 from corsia.llm.language_id import identify_languages
-from corsia.llm.language_model import learn, score_texts
+from corsia.llm.language_model import PRIOR, score_texts
 from corsia.llm.mixing import mix, mixed_texts
 from corsia.llm.pseudonyms import pseudonymise, pseudonymised
 from corsia.llm.quality_rules import judge_quality, text_measures
@@ -138,23 +138,40 @@ def test_pseudonyms_keep_formats_and_links(docs, nothing):
     assert pseudonymise(nothing, "key").count() == 0
 
 
+def _chance(seen, context, word):
+    """Probability of ``word`` after ``context`` from the counts of all n-grams, by the definition."""
+    if not context:
+        return (seen[word,] + 1) / (sum(c for g, c in seen.items() if len(g) == 1) + sum(len(g) == 1 for g in seen) + 1)
+    return (seen[*context, word] + PRIOR * _chance(seen, context[1:], word)) / (seen[context] + PRIOR)
+
+
 def test_model_scores_known_text_best_and_adds_up(docs, nothing):
-    model, counts = learn(docs)
-    found = {r["doc_id"]: r for r in score_texts(docs, model, counts).collect()}
-    seen = collections.Counter(w for t in _texts() for w in [*(t or "").encode().lower().split(), b"\n"])
-    unit = math.log10(sum(seen.values()) + len(seen) + 1)
-    for i, t in enumerate(_texts()):
-        words = [*(t or "").encode().lower().split(), b"\n"]
+    texts = [[*(t or "").encode().lower().split(), b"\n"] for t in _texts()]
+    found = {r["doc_id"]: r for r in score_texts(docs, F.lit(True), block_bytes=9000).collect()}
+    seen = collections.Counter(tuple(t[i:i + n]) for t in texts for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    kinds = [g[0] for g in seen if len(g) == 1]
+    unit = math.log10(sum(map(len, texts)) + len(kinds) + 1)
+    assert len(found) == len(texts)
+    for i, words in enumerate(texts):
         assert found[i]["n_tokens"] == found[i]["n_known"] == len(words)
-        assert math.isclose(found[i]["base_score"], sum(math.log10(seen[w] + 1) - unit for w in words), rel_tol=1e-9)
+        assert math.isclose(found[i]["base_score"], sum(math.log10(seen[w,] + 1) - unit for w in words), rel_tol=1e-9)
     assert sum(r["score"] for r in found.values()) > sum(r["base_score"] for r in found.values())
-    size = len(model.words)
-    for state in {a // size for a in model.arcs}:  # arcs and the failure arc share out the whole probability
-        own = {a % size: 10 ** p for a, (p, _) in model.arcs.items() if a // size == state}
-        if model.fail[state] == 0:
-            rest = 1 - sum((model.counts[w] + 1) / 10 ** unit for w in own)
-            assert math.isclose(sum(own.values()) + 10 ** model.backoff[state] * rest, 1, rel_tol=1e-9)
-    assert score_texts(nothing, *learn(nothing)).count() == 0
+    for i in (0, 3, 4, 11, 14, 15):
+        expected = sum(math.log10(_chance(seen, tuple(texts[i][max(0, k - 2):k]), w)) for k, w in enumerate(texts[i]))
+        assert math.isclose(found[i]["score"], expected, rel_tol=1e-9)
+    for context in [(), *[g for g in seen if b"\n" not in g and len(g) < 3][::400]]:  # with the part of unseen words
+        assert math.isclose(sum(_chance(seen, context, w) for w in [*kinds, b"unseen word"]), 1, rel_tol=1e-9)
+    assert score_texts(nothing, F.lit(True)).count() == 0
+
+
+def test_rare_word_pairs_count_in_a_large_corpus(spark):
+    # Made-up texts: two words that stand together in three of 40,000 short texts only.
+    rows = [(i, "rare pair" if i < 3 else f"common words {i % 50} come again and again here") for i in range(40_000)]
+    docs = spark.createDataFrame([*rows, (50_000, "rare pair"), (50_001, "pair rare")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") < 50_000, block_bytes=400_000).where("doc_id >= 50000").collect()}
+    assert found[50_000]["base_score"] == pytest.approx(found[50_001]["base_score"])
+    assert found[50_000]["score"] > found[50_001]["score"] + 3
+    assert {r["train_tokens"] for r in found.values()} == {sum(len(t.split()) + 1 for _, t in rows)}
 
 
 def test_languages_of_held_out_texts(spark, nothing):
