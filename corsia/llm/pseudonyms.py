@@ -25,11 +25,23 @@ _NUMBERS = re.compile(r"""(?<![\w.+-])(?:
     (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
   | (?P<iso>\d{4}-\d{2}-\d{2})(?![\w-])
   | (?P<day>\d{1,2}(?P<sep>[/.])\d{1,2}(?P=sep)\d{4})(?!\w)
-  | (?P<card>\d(?:[ -]?\d){12,18})(?![\w-])
   | (?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])
+  )""", re.VERBOSE | re.ASCII)
+_PHONES = re.compile(r"""(?<![\w.+-])(?:
+    (?P<other>\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5})(?![\w-])  # a card number but for its check digit
   | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?![\w-])
   )""", re.VERBOSE | re.ASCII)
-_IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", re.ASCII)
+_DIGITS = re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,}(?![\w-])", re.ASCII)
+#: Digits in each part of a card number as most cards print them.
+CARD_PARTS = ([16], [4, 4, 4, 4], [15], [4, 6, 5])
+_IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?= ?[A-Z0-9])", re.ASCII)
+#: Characters of an IBAN by country.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+_IBAN_REST = {size: re.compile(rf"(?: ?[A-Z0-9]){{{size - 4}}}(?!\w)", re.ASCII) for size in range(34, 14, -1)}
 _SECRET = re.compile(r"""\bAKIA(?P<id>[A-Z0-9]{16})\b|\b(?:password|passwd|token|secret|api_?key)["']?\s{0,3}[=:]\s{0,3}["']?(?P<value>[\w+/-]{8,200})""",
                      re.ASCII | re.IGNORECASE)
 _MAILBOX = re.compile(r"[\w.+%-]{1,64}$")
@@ -84,6 +96,25 @@ def _card(text: str, key: bytes) -> str | None:
     return _redigit(text, [*new, _luhn(new)])
 
 
+def _cards(text: str, start: int, stop: int, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Valid card numbers, also with other numbers beside them: usual forms first, then the longest."""
+    for run in _DIGITS.finditer(text, start, stop):
+        parts = [m.span() for m in re.finditer(r"\d+", run[0], re.ASCII)]
+        sizes, tries = [b - a for a, b in parts], []
+        for i in range(len(parts)):
+            for j in range(i + 1, min(len(parts), i + 19) + 1):
+                own = sizes[i:j]
+                if 13 <= sum(own) <= 19:
+                    regular = j - i == 1 or own[0] == 4 and min(own[:-1]) >= 4
+                    if regular or j - i == len(parts):
+                        tries.append((own not in CARD_PARTS, not regular, -sum(own), parts[i][0], parts[j - 1][1]))
+        taken: list[tuple[int, int]] = []
+        for *_, a, b in sorted(tries):
+            if all(b <= c or d <= a for c, d in taken) and (new := _card(run[0][a:b], key)) is not None:
+                taken.append((a, b))
+                yield run.start() + a, run.start() + b, new
+
+
 def _address(text: str, key: bytes) -> str | None:
     parts = [int(p) for p in text.split(".")]
     return ".".join(map(str, permute(parts, [256] * 4, key, "ip"))) if max(parts) < 256 else None
@@ -132,41 +163,70 @@ def _phone(text: str, key: bytes) -> str | None:
 def _iban(text: str, key: bytes) -> str | None:
     plain = text.replace(" ", "")
     check = lambda s: int("".join(str(int(c, 36)) for c in s[4:] + s[:4])) % 97
-    if not 15 <= len(plain) <= 34 or check(plain) != 1:
+    if check(plain) != 1:
         return None
     account = permute_text(plain[4:], key, "iban" + plain[:2])
     new = iter(f"{plain[:2]}{98 - check(plain[:2] + '00' + account):02d}{account}")
     return "".join(c if c == " " else next(new) for c in text)
 
 
+def _ibans(text: str, start: int, stop: int, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Valid account numbers of their country's length; other countries' may have any length."""
+    end = start
+    for head in _IBAN.finditer(text, start, stop):
+        size = IBAN_SIZES.get(head[0][:2])
+        for rest in [_IBAN_REST[size]] if size else _IBAN_REST.values():
+            if head.start() >= end and (m := rest.match(text, head.end(), stop)) and (new := _iban(text[head.start():m.end()], key)) is not None:
+                end = m.end()
+                yield head.start(), end, new
+                break
+
+
 def _numbered(match: re.Match, key: bytes) -> str | None:
     kind, text = match.lastgroup, match[0]
-    if match["sep"] or match["iso"]:
+    if kind in ("iso", "day", "sep"):
         return _date(text, key)
     if kind == "ssn":
         return _redigit(text, permute([int(c) for c in text if c.isdigit()], [10] * 9, key, "ssn"))
-    return {"ip": _address, "card": _card, "phone": _phone}[kind](text, key)
+    return _address(text, key) if kind == "ip" else _phone(text, key) if kind == "phone" else None
+
+
+def _mailboxes(text: str, start: int, stop: int, key: bytes) -> Iterator[tuple[int, int, str]]:
+    at = text.find("@", start, stop)
+    while at >= 0:
+        box, domain = _MAILBOX.search(text, max(start, at - 64), at), _DOMAIN.match(text, at + 1)
+        if box and domain:
+            yield box.start(), at, permute_text(box[0], key, "mail")
+        at = text.find("@", at + 1, stop)
+
+
+def _secrets(text: str, start: int, stop: int, key: bytes) -> Iterator[tuple[int, int, str]]:
+    for m in _SECRET.finditer(text, start, stop):
+        yield *m.span(m.lastgroup), permute_text(m[m.lastgroup], key, "secret")
+
+
+def _numbers(pattern: re.Pattern):
+    def run(text: str, start: int, stop: int, key: bytes) -> Iterator[tuple[int, int, str]]:
+        return ((*m.span(), new) for m in pattern.finditer(text, start, stop) if (new := _numbered(m, key)) is not None)
+
+    return run
+
+
+#: Each looks only at what the ones before it left.
+FINDERS = (_secrets, _mailboxes, _ibans, _numbers(_NUMBERS), _cards, _numbers(_PHONES))
 
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     """The text with every personal value replaced, and how many there were."""
     found: list[tuple[int, int, str]] = []
-    at = text.find("@")
-    while at >= 0:
-        box, domain = _MAILBOX.search(text, max(0, at - 64), at), _DOMAIN.match(text, at + 1)
-        if box and domain:
-            found.append((box.start(), at, permute_text(box[0], key, "mail")))
-        at = text.find("@", at + 1)
-    for m in _SECRET.finditer(text):
-        found.append((*m.span(m.lastgroup), permute_text(m[m.lastgroup], key, "secret")))
-    for pattern, change in ((_IBAN, lambda m, k: _iban(m[0], k)), (_NUMBERS, _numbered)):
-        found += [(*m.span(), new) for m in pattern.finditer(text) if (new := change(m, key)) is not None]
-    parts, end, count = [], 0, 0
-    for start, stop, new in sorted(found):
-        if start >= end:
-            parts += [text[end:start], new]
-            end, count = stop, count + 1
-    return ("".join([*parts, text[end:]]), count) if count else (text, 0)
+    for find in FINDERS:
+        edges = [0, *(edge for start, stop, _ in found for edge in (start, stop)), len(text)]
+        found = sorted([*found, *(x for a, b in zip(edges[::2], edges[1::2], strict=True) for x in find(text, a, b, key))])
+    parts, end = [], 0
+    for start, stop, new in found:
+        parts += [text[end:start], new]
+        end = stop
+    return "".join([*parts, text[end:]]), len(found)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:

@@ -138,6 +138,15 @@ def test_pseudonyms_keep_formats_and_links(docs, nothing):
     assert pseudonymise(nothing, "key").count() == 0
 
 
+@pytest.mark.parametrize("value", ["4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "ES91 2100 0418 4502 0005 1332", "GB82WEST12345698765432"])
+def test_cards_and_accounts_are_found_beside_other_numbers(value):
+    # All values are made up for the test.
+    alone = pseudonymised(value, b"key")[0]
+    assert alone != value
+    for before, after in (("", " 123"), ("", " 12/26"), ("12 ", ""), ("7 ", " 123"), ("", " BIC CAIXESBB"), ("AB12 ", " 99")):
+        assert pseudonymised(before + value + after, b"key") == (before + alone + after, 1)
+
+
 def _chance(seen, context, word):
     """Probability of ``word`` after ``context`` from the counts of all n-grams, by the definition."""
     if not context:
