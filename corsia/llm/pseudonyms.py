@@ -42,8 +42,10 @@ IBAN_SIZES = {country: size for size, countries in {
     26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
     30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _IBAN_REST = {size: re.compile(rf"(?: ?[A-Z0-9]){{{size - 4}}}(?!\w)", re.ASCII) for size in range(34, 14, -1)}
-_SECRET = re.compile(r"""\bAKIA(?P<id>[A-Z0-9]{16})\b|\b(?:password|passwd|token|secret|api_?key)["']?\s{0,3}[=:]\s{0,3}["']?(?P<value>[\w+/-]{8,200})""",
-                     re.ASCII | re.IGNORECASE)
+_SECRET = re.compile(r"""\bAKIA(?P<id>[A-Z0-9]{16})\b
+  | (?:password|passwd|token|secret|api[_-]?key)(?:key|[_-][\w-]{0,64})?["']?\s{0,3}[=:]\s{0,3}
+    (?:"(?P<double>(?:[^"\\\n]|\\.){8,})"|'(?P<single>(?:[^'\\\n]|\\.){8,})'|["']?(?P<bare>[^\s"']\S{6,}[^\s"',;.)\]}>]))""",
+                     re.ASCII | re.IGNORECASE | re.VERBOSE)
 _MAILBOX = re.compile(r"[\w.+%-]{1,64}$")
 _DOMAIN = re.compile(r"(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z])")
 
@@ -233,7 +235,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in its text, and n_replaced, the number of values replaced.
 
     Replaced are mail boxes, card numbers with a valid check digit, IBANs, telephone and social
-    security numbers, IPv4 addresses, calendar dates from 1900 to 2099, and credentials.  A null
+    security numbers, IPv4 addresses, calendar dates from 1900 to 2099, and credentials of eight
+    characters or more, whole to their closing quote or white space.  A null
     text stays null with n_replaced 0; a text without such values and all other columns stay as
     they are.  A column n_replaced that ``docs`` already has gives way.
     """

@@ -147,6 +147,17 @@ def test_cards_and_accounts_are_found_beside_other_numbers(value):
         assert pseudonymised(before + value + after, b"key") == (before + alone + after, 1)
 
 
+@pytest.mark.parametrize("name", ["password=", "access_token=", "client_secret: ", "DB_PASSWORD=", "aws_secret_access_key = ", "apiKey="])
+def test_credentials_are_replaced_whole(name):
+    # All values are made up for the test.
+    for value in ("eyJhbGciOi.eyJzdWIiOiIx.c2lnbmF0dXJl", "k3Y" * 200, "pa$$w0rd!x%y"):
+        new = pseudonymised(f"{name}{value}", b"key")[0].removeprefix(name)
+        assert len(new) == len(value) and all(new[i:i + 5] != value[i:i + 5] for i in range(0, len(value) - 4, 5))
+        assert pseudonymised(f"set {name}{value}, then go", b"key") == (f"set {name}{new}, then go", 1)
+        assert pseudonymised(f'{name}"{value}" then', b"key") == (f'{name}"{new}" then', 1)
+    assert "horse" not in pseudonymised(f'{name}"correct horse"', b"key")[0]
+
+
 def _chance(seen, context, word):
     """Probability of ``word`` after ``context`` from the counts of all n-grams, by the definition."""
     if not context:
