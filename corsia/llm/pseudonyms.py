@@ -23,14 +23,19 @@ FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # to the end of
 
 _NUMBERS = re.compile(r"""(?<![\w.+-])(?:
     (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
-  | (?P<iso>\d{4}-\d{2}-\d{2})(?![\w-])
+  | (?P<iso>\d{4}-\d{2}-\d{2})(?:(?=T\d{2})|(?![\w-]))
   | (?P<day>\d{1,2}(?P<sep>[/.])\d{1,2}(?P=sep)\d{4})(?!\w)
   | (?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])
   )""", re.VERBOSE | re.ASCII)
 _PHONES = re.compile(r"""(?<![\w.+-])(?:
     (?P<other>\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5})(?![\w-])  # a card number but for its check digit
-  | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?![\w-])
+  | (?P<phone>\+\d{8,15}
+      | (?:\+\d{1,3}[ .-]?\d|0\d)(?:[ .-]\d{2}){4}
+      | (?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}
+      | \+\d(?:[ .-]?\d){7,14})(?![\w-])
   )""", re.VERBOSE | re.ASCII)
+#: Calling codes: one digit, two, or else three.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})", re.ASCII)
 _DIGITS = re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,}(?![\w-])", re.ASCII)
 #: Digits in each part of a card number as most cards print them.
 CARD_PARTS = ([16], [4, 4, 4, 4], [15], [4, 6, 5])
@@ -154,10 +159,10 @@ def _day(number: int, key: bytes) -> int:
 
 def _phone(text: str, key: bytes) -> str | None:
     """The country code stays."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])", text)
+    code = _COUNTRY.match(text)
     head = code[0] if code else ""
     rest = [int(c) for c in text[len(head):] if c.isdigit()]
-    if not 7 <= len(rest) <= 14:
+    if not (5 if head else 7) <= len(rest) <= 14:
         return None
     return head + _redigit(text[len(head):], permute(rest, [10] * len(rest), key, "phone"))
 

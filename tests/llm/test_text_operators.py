@@ -158,6 +158,19 @@ def test_credentials_are_replaced_whole(name):
     assert "horse" not in pseudonymised(f'{name}"correct horse"', b"key")[0]
 
 
+def test_telephone_numbers_and_timestamps_in_every_form():
+    # All values are made up for the test.
+    digits = lambda text: re.sub(r"\D", "", text)
+    for forms in (["+15551234567", "+1 555 123 4567", "+1 (555) 123-4567"], ["+33 1 23 45 67 89", "+33123456789", "+33.1.23.45.67.89"],
+                  ["01 23 45 67 89", "01.23.45.67.89"], ["+49 30 12 34 56"], ["+4930123456"]):
+        found = [pseudonymised(f"call {form} now", b"key") for form in forms]
+        assert all(n == 1 and form not in new for form, (new, n) in zip(forms, found, strict=True))
+        assert len({digits(new) for new, _ in found}) == 1
+    day = pseudonymised("2024-02-29", b"key")[0]
+    for rest in ("T10:00:00", "T10:00:00Z", "T10:00:00.5+01:00", " 10:00"):
+        assert day != "2024-02-29" and pseudonymised(f"at 2024-02-29{rest}", b"key") == (f"at {day}{rest}", 1)
+
+
 def _chance(seen, context, word):
     """Probability of ``word`` after ``context`` from the counts of all n-grams, by the definition."""
     if not context:
