@@ -83,9 +83,12 @@ def _linked(distance: int, lead: int):
                 values.append(found)
                 owners.append(owner.astype(np.int32))
         values, owners = np.concatenate(values), np.concatenate(owners)
-        order = np.argsort(values)
-        same = np.nonzero(np.diff(values[order]) == 0)[0]
-        a, b = owners[order[same]], owners[order[same + 1]]
+        # With an odd distance two fingerprints that are both half of it away can be too far apart, but the closest is near all others.
+        order = np.lexsort((np.bitwise_count(prints[owners] ^ values), values)) if distance % 2 else np.argsort(values)
+        equal = np.diff(values[order]) == 0
+        same = np.nonzero(equal)[0]
+        first = np.maximum.accumulate(np.where(np.concatenate(([True], ~equal)), np.arange(len(order)), 0))[same] if distance % 2 else same
+        a, b = owners[order[first]], owners[order[same + 1]]
         near = np.bitwise_count(prints[a] ^ prints[b]) <= distance
         root = local_roots(len(nodes), a[near], b[near])
         child = np.nonzero(root != np.arange(len(root)))[0]

@@ -17,7 +17,7 @@ from corsia.llm.mixing import mix, mixed_texts
 from corsia.llm.pseudonyms import pseudonymise, pseudonymised
 from corsia.llm.quality_rules import judge_quality, text_measures
 from corsia.llm.repeats import remove_repeats
-from corsia.llm.simhash import near_duplicates
+from corsia.llm.simhash import fingerprint_links, near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -79,6 +79,22 @@ def test_simhash_groups_equal_brute_force(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_fingerprint_links_equal_brute_force(spark, distance):
+    draw = random.Random(distance)
+    hubs = [h ^ flip for h in (draw.getrandbits(61) for _ in range(12)) for flip in (0, 1 << 62)]  # pairs with neighbours of their own
+    prints = sorted({hub ^ flip for hub in hubs for flip in (0, *(1 << b for b in draw.sample(range(62), 10)))})
+    group = list(range(len(prints)))
+    for _ in prints:
+        new = [min(group[j] for j, b in enumerate(prints) if (a ^ b).bit_count() <= distance) for a in prints]
+        if new == group:
+            break
+        group = new
+    nodes = spark.createDataFrame([(p, i) for i, p in enumerate(prints)], "bits long, node long")
+    found = {r["node"]: r["component"] for r in connected_components(fingerprint_links(nodes, distance)).collect()}
+    assert [found.get(i, i) for i in range(len(prints))] == group
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "src long, dst long")).collect()}
