@@ -109,13 +109,18 @@ def mix(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5, most: i
 def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """``docs`` with text cut to what the mix takes of it; documents it does not take are gone.
 
-    A document's pieces stand in reading order, one pass after the other.  Other columns stay.
+    A document's pieces stand in reading order, one pass after the other, with
+    a space where words are left out or a new pass begins.  Other columns stay.
     """
     order = F.array_sort(F.collect_list(F.struct("pass", "first_word", "n_words")))
     held = pieces.groupBy(F.col("doc_id").alias("_mixed_id")).agg(order.alias("_pieces"))
-    words = F.regexp_extract_all("text", F.lit(f"{WORD}(?:{SPACE})?"), F.lit(0))
+    words = F.regexp_extract_all("text", F.lit(f"(?:^{SPACE})?{WORD}(?:{SPACE})?"), F.lit(0))
     # Two references to _words keep Spark from moving the split into the loop, to be redone for every piece.
-    cut = F.transform("_pieces", lambda p: F.array_join(
-        F.slice("_words", (p["first_word"] + 1).cast("int"), F.least(p["n_words"], F.size("_words")).cast("int")), ""))
+    def cut(p: Column, i: Column) -> Column:
+        last = F.get("_pieces", i - 1)
+        follows = (last["pass"] == p["pass"]) & (last["first_word"] + last["n_words"] == p["first_word"])
+        part = F.slice("_words", (p["first_word"] + 1).cast("int"), F.least(p["n_words"], F.size("_words")).cast("int"))
+        return F.concat(F.when((i == 0) | follows, "").otherwise(" "), F.array_join(part, ""))
+
     return (docs.join(held, docs["doc_id"] == held["_mixed_id"]).withColumn("_words", words)
-            .withColumn("text", F.array_join(cut, " ")).select(*docs.columns))
+            .withColumn("text", F.array_join(F.transform("_pieces", cut), "")).select(*docs.columns))

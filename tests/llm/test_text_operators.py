@@ -118,6 +118,14 @@ def test_mix_meets_targets_and_repeats_itself(docs, nothing):
     assert mix(nothing)[1].count() == 0
 
 
+def test_a_document_taken_whole_keeps_its_white_space(spark):
+    text = " One  two\tthree\n\nfour five six seven "
+    docs = spark.createDataFrame([(1, text), (2, "a b c d")], "doc_id long, text string")
+    pieces = spark.createDataFrame([(1, 0, 0, 2), (1, 0, 2, 3), (1, 0, 5, 2), (2, 0, 0, 1), (2, 0, 2, 2), (2, 1, 0, 1)],
+                                   "doc_id long, pass long, first_word long, n_words long")
+    assert {r["doc_id"]: r["text"] for r in mixed_texts(docs, pieces).collect()} == {1: text, 2: "a  c d a "}
+
+
 def test_measures_equal_brute_force(docs, nothing):
     found = {r["doc_id"]: r for r in text_measures(docs).collect()}
     for i, t in enumerate(_texts()):
