@@ -15,7 +15,9 @@ from corsia.llm.pseudonyms import pseudonymise
 from corsia.llm.quality_rules import judge_quality
 from corsia.llm.repeats import remove_repeats
 from corsia.llm.simhash import near_duplicates
+from corsia.llm.token_counts import count_tokens
 from corsia.llm.vector_links import linked_vectors
+from corsia.llm.whitening import whiten
 from corsia.sources.files import read_table
 
 #: The session setting that holds the pseudonym key; set it to a secret of your own.
@@ -95,3 +97,14 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors of one label that are linked by a cosine of 0.93 or more; the first of each is kept."""
     found = linked_vectors(read_table(spark, data_dir, "embeddings"), least=0.93)
     return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under the piece model, and whether it exceeds a context of 4096."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), piece_model())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whiten(read_table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
