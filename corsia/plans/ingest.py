@@ -15,6 +15,7 @@ from corsia.operators.stores import append_new_rows
 from corsia.plans.common import table
 from corsia.sources.streams import read_table_stream
 from corsia.streaming.ingest import with_earlier_deliveries
+from corsia.streaming.windows import WindowTables
 from corsia.workspace import landed_version, run_dir, store_dir, use_utc
 
 CLEAN_SCHEMA = T.StructType([
@@ -33,6 +34,9 @@ INCIDENT_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("description", T.StringType())])
 
 
+# Landed files that one micro-batch takes at most.
+FILES_PER_BATCH = 64
+
 # Jobs of one session that need the same archive take turns to bring it up to date.
 _INGESTING = threading.RLock()
 
@@ -52,17 +56,24 @@ def sensor_ingest_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return _paths(spark, data_dir, "sensor_ingest", "sensor_readings", "archive")
 
 
-def run_sensor_ingest(spark: SparkSession, data_dir: str) -> dict[str, str]:
+def window_tables(spark: SparkSession, data_dir: str) -> WindowTables:
+    """The window state that sensor ingestion keeps beside the archive."""
+    landed = landed_version(spark, f"{data_dir.rstrip('/')}/sensor_readings.parquet")
+    return WindowTables(f"{store_dir(spark, 'sensor_ingest', data_dir)}/zone_windows", landed)
+
+
+def run_sensor_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> dict[str, str]:
     """Run the sensor ingestion stream over everything landed so far."""
     use_utc(spark)
     paths = sensor_ingest_paths(spark, data_dir)
-    stream = read_table_stream(spark, data_dir, "sensor_readings", tr.READING_SCHEMA)
+    stream = read_table_stream(spark, data_dir, "sensor_readings", tr.READING_SCHEMA, files_per_batch)
     from corsia.streaming.ingest import start_sensor_ingest
 
     with _INGESTING:
         start_sensor_ingest(
             spark, stream, lambda: table(spark, data_dir, "sensor_updates"),
-            paths["archive"], paths["quarantine"], paths["checkpoint"]).awaitTermination()
+            paths["archive"], paths["quarantine"], paths["checkpoint"],
+            windows=window_tables(spark, data_dir)).awaitTermination()
     return paths
 
 
@@ -97,7 +108,7 @@ def run_device_ingest(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
     use_utc(spark)
     paths = _paths(spark, data_dir, "device_ingest", "device_messages", "positions")
-    stream = read_table_stream(spark, data_dir, "device_messages", dv.MESSAGE_SCHEMA)
+    stream = read_table_stream(spark, data_dir, "device_messages", dv.MESSAGE_SCHEMA, FILES_PER_BATCH)
     with _INGESTING:
         start_device_ingest(spark, stream, paths["positions"], paths["quarantine"],
                             paths["checkpoint"]).awaitTermination()
@@ -127,7 +138,7 @@ def archive_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     use_utc(spark)
     paths = _paths(spark, data_dir, "incident_archive", "incident_reports", "archive")
-    stream = read_table_stream(spark, data_dir, "incident_reports", INCIDENT_SCHEMA)
+    stream = read_table_stream(spark, data_dir, "incident_reports", INCIDENT_SCHEMA, FILES_PER_BATCH)
     with _INGESTING:
         start_incident_archive(spark, stream, paths["archive"], paths["checkpoint"]).awaitTermination()
     schema = T.StructType(INCIDENT_SCHEMA.fields + [T.StructField("day", T.DateType())])

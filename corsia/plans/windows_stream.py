@@ -1,61 +1,29 @@
-"""The streaming window and alert jobs over the archive of clean readings."""
+"""The window and alert tables that sensor ingestion keeps up to date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from corsia.operators.traffic import WINDOW_COLUMNS
-from corsia.plans.ingest import CLEAN_SCHEMA, run_sensor_ingest
-from corsia.streaming import windows as sw
-from corsia.workspace import store_dir
+from corsia.plans.ingest import run_sensor_ingest, window_tables
+from corsia.streaming.windows import WindowTables, alerts_of
 
-WINDOW_SCHEMA = T.StructType([
-    T.StructField("zone_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()), T.StructField("reading_count", T.LongType()),
-    T.StructField("avg_speed", T.DoubleType()), T.StructField("total_vehicles", T.LongType()),
-    T.StructField("speed_stddev", T.DoubleType())])
 
-
-def run_window_streams(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Ingest, then run the final-window, early-update and alert streams to the end of input."""
-    archive = run_sensor_ingest(spark, data_dir)["archive"]
-    base = store_dir(spark, "zone_windows", data_dir)
-    paths = {k: f"{base}/{k}" for k in ("final", "updates", "alerts")}
-    clean = spark.readStream.schema(CLEAN_SCHEMA).parquet(archive)
-    windows = sw.counted_windows(clean)
-    q1 = sw.start_final_windows(windows, paths["final"], f"{base}/checkpoint/final")
-    q2 = sw.start_window_updates(spark, windows, paths["updates"], f"{base}/checkpoint/updates")
-    q1.awaitTermination()
-    q2.awaitTermination()
-    final = spark.readStream.schema(WINDOW_SCHEMA).parquet(paths["final"])
-    sw.start_alert_publisher(final, paths["alerts"], f"{base}/checkpoint/alerts").awaitTermination()
-    return paths
-
-
-def _final_result(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Windows written as final, plus the newest state of windows still open at end of input."""
-    final = spark.read.schema(WINDOW_SCHEMA).parquet(paths["final"])
-    updates = spark.read.schema(T.StructType(WINDOW_SCHEMA.fields + [
-        T.StructField("batch_id", T.LongType())])).parquet(paths["updates"])
-    still_open = sw.latest_updates(updates).join(final.select("zone_id", "window_start"),
-                                                 ["zone_id", "window_start"], "left_anti")
-    return final.unionByName(still_open.select(*WINDOW_COLUMNS))
+def run_window_stream(spark: SparkSession, data_dir: str) -> WindowTables:
+    """Bring the window state up to date with everything landed so far."""
+    run_sensor_ingest(spark, data_dir)
+    return window_tables(spark, data_dir)
 
 
 def zone_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _final_result(spark, run_window_streams(spark, data_dir))
+    """Every zone window over the readings that arrived in time: final ones, and open ones as they are now."""
+    return run_window_stream(spark, data_dir).windows(spark).select(*WINDOW_COLUMNS)
 
 
 def congestion_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published alerts, plus alerts of windows still open when the input ended."""
-    paths = run_window_streams(spark, data_dir)
-    schema = ("zone_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, avg_speed DOUBLE, "
-              "speed_stddev DOUBLE, alert_level STRING")
-    published = spark.read.schema(schema).parquet(paths["alerts"])
-    pending = sw.alerts_of(_final_result(spark, paths)).join(
-        published.select("zone_id", "window_start"), ["zone_id", "window_start"], "left_anti")
-    return published.unionByName(pending)
+    """Published alerts, plus those that windows still open would give if they closed now."""
+    tables = run_window_stream(spark, data_dir)
+    return tables.alerts(spark).unionByName(alerts_of(tables.windows(spark).where("not final")))
 
 
 def _stream_sql() -> str:

@@ -18,6 +18,7 @@ from corsia.functions.time import utc_date
 from corsia.operators import devices as dv
 from corsia.operators import traffic as tr
 from corsia.operators.stores import append_new_rows, read_if_exists, write_batch_once
+from corsia.streaming.windows import WindowTables, add_batch
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, name: str,
@@ -31,17 +32,19 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str,
 READING_KEYS = ["day", "sensor_id", "timestamp"]
 
 
-def note_earlier_deliveries(spark: SparkSession, rows: DataFrame, archive: str) -> None:
-    """Record archived readings of which ``rows`` hold an earlier delivery than the archive does."""
+def with_known_arrival(spark: SparkSession, rows: DataFrame, archive: str) -> DataFrame:
+    """``rows`` with ``known_since``: when the reading's first delivery so far arrived, null if it is new.
+
+    Only the days of the archive that ``rows`` touch are read.  A known reading keeps the zone it was archived under.
+    """
     stored = read_if_exists(spark, archive)
     if stored is None:
-        return
+        return rows.withColumn("known_since", F.lit(None).cast("timestamp"))
     days = F.broadcast(rows.select("day").distinct())  # the few days that a batch touches
-    stored = stored.select(*READING_KEYS, F.col("received_at").alias("_stored")).join(days, "day", "left_semi")
-    earlier = rows.join(stored, READING_KEYS).where(F.col("received_at") < F.col("_stored")).select(*READING_KEYS, "received_at").persist()
-    if not earlier.isEmpty():
-        earlier.write.mode("append").parquet(f"{archive}_earlier")
-    earlier.unpersist()
+    stored = with_earlier_deliveries(spark, stored.select(*READING_KEYS, "zone_id", "received_at").join(days, "day", "left_semi"), archive)
+    known = stored.select(*READING_KEYS, F.col("zone_id").alias("_zone"), F.col("received_at").alias("known_since"))
+    return (rows.join(known, READING_KEYS, "left")
+            .withColumn("zone_id", F.when(F.col("known_since").isNull(), F.col("zone_id")).otherwise(F.col("_zone"))).drop("_zone"))
 
 
 def with_earlier_deliveries(spark: SparkSession, rows: DataFrame, archive: str) -> DataFrame:
@@ -56,11 +59,12 @@ def with_earlier_deliveries(spark: SparkSession, rows: DataFrame, archive: str)
 def start_sensor_ingest(spark: SparkSession, readings: DataFrame,
                         registry: Callable[[], DataFrame], archive: str, quarantine: str,
                         checkpoint: str, available_now: bool = True,
-                        interval: str = "30 seconds") -> StreamingQuery:
+                        interval: str = "30 seconds", windows: WindowTables | None = None) -> StreamingQuery:
     """Validate, quarantine, deduplicate, zone and archive the sensor stream by day.
 
     ``registry`` returns the current sensor change log; it is read again for
-    every batch so new installations and re-zonings are picked up.
+    every batch so new installations and re-zonings are picked up.  With ``windows``
+    each batch also brings the zone windows and alerts up to date.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -69,9 +73,14 @@ def start_sensor_ingest(spark: SparkSession, readings: DataFrame,
         rejected = tr.quarantined(checked).withColumn("day", utc_date("received_at"))
         write_batch_once(spark, rejected, quarantine, batch_id)
         valid = tr.earliest_delivery(checked.where(F.col("reason").isNull()))
-        clean = tr.shape_clean(tr.zone_at_time(valid, reg))
-        note_earlier_deliveries(spark, clean, archive)
-        append_new_rows(spark, clean, archive, READING_KEYS, ["day"])
+        clean = with_known_arrival(spark, tr.shape_clean(tr.zone_at_time(valid, reg)), archive).persist()
+        if windows:
+            add_batch(spark, clean, windows, batch_id)
+        earlier = clean.where(F.col("received_at") < F.col("known_since"))
+        if not earlier.isEmpty():
+            earlier.select(*READING_KEYS, "received_at").write.mode("append").parquet(f"{archive}_earlier")
+        clean.where("known_since is null").drop("known_since").write.mode("append").partitionBy("day").parquet(archive)
+        clean.unpersist()
         checked.unpersist()
 
     return _start(readings, handle, checkpoint, "sensor_ingest", available_now, interval)

@@ -1,70 +1,65 @@
-"""Event-time zone windows and congestion alerts as streams.
-
-Windows are 5-minute tumbling intervals of the reading timestamp.  A reading
-counts only when it arrived at most ``lateness`` after its window closed; the
-same bound is the watermark, so window state is dropped once no reading can
-still count.  One query appends each window once, when final; a second one
-emits early updates of open windows; a third publishes an alert per congested
-final window.  All three checkpoint, and their sinks are exactly-once.
+"""Zone windows and congestion alerts, kept up to date by every batch of clean readings.
+
+The state of a window is the sum of what each batch added to it.  A clock follows the latest arrival;
+a window closes when the clock has passed its end by the allowed lateness.  Open windows are written with each
+change, closed ones once.  Should readings that arrived in time turn up after that, in files read out of order, the
+window is written again, so the final result is the same for any order and size of batches.
 """
 
 from __future__ import annotations
 
+import time
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corsia.functions.time import add_seconds
+from corsia.functions.time import add_seconds, utc_date
 from corsia.functions.traffic import alert_level, is_congested
 from corsia.operators.stores import write_batch_once
-from corsia.operators.traffic import WINDOW_COLUMNS
-
+from corsia.operators.window_sums import SUMS_SCHEMA, summed_windows, sums_of_changes
+from corsia.workspace import path_exists
 
-def counted_windows(clean: DataFrame, width_s: int = 300, lateness_s: int = 600) -> DataFrame:
-    """Streaming zone windows over zoned readings that arrived within the lateness bound."""
-    start = F.window("timestamp", f"{width_s} seconds").start
-    rows = (clean.where(F.col("zone_id").isNotNull())
-            .where(F.col("received_at") <= add_seconds(start, width_s + lateness_s))
-            .withWatermark("timestamp", f"{lateness_s} seconds"))
-    agg = (rows.groupBy("zone_id", F.window("timestamp", f"{width_s} seconds").alias("w"))
-           .agg(F.count(F.lit(1)).alias("reading_count"), F.avg("avg_speed_kmh").alias("avg_speed"),
-                F.sum("vehicle_count").alias("total_vehicles"),
-                F.stddev_samp("avg_speed_kmh").alias("speed_stddev")))
-    return agg.select("zone_id", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "reading_count", "avg_speed",
-                      "total_vehicles", "speed_stddev")
+WIDTH_S, LATENESS_S = 300, 600
+WINDOW_SCHEMA = ("zone_id string, window_start timestamp, window_end timestamp, reading_count long, avg_speed double, "
+                 "total_vehicles long, speed_stddev double, final boolean, written long")
+ALERT_SCHEMA = ("zone_id string, window_start timestamp, window_end timestamp, avg_speed double, speed_stddev double, "
+                "alert_level string, written long")
+_KEYS = ["zone_id", "window_start"]
 
 
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+@dataclass(frozen=True)
+class WindowTables:
+    """The tables of the window state under the folder ``base``; ``landed`` names the source whose batches are counted."""
 
+    base: str
+    landed: str
 
-def start_final_windows(windows: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                        interval: str = "1 minute") -> StreamingQuery:
-    """Append each window once, when the watermark has passed its end."""
-    writer = (windows.writeStream.queryName("final_windows").outputMode("append").format("parquet")
-              .option("path", path).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    def folder(self, name: str) -> str:
+        return f"{self.base}/{name}/landed={self.landed}"
 
+    def _all(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        """The rows of ``name`` from every source."""
+        rows = spark.read.schema(schema).parquet(f"{self.base}/{name}")
+        return rows.select(*[f.name for f in rows.schema if f.name not in ("landed", "batch_id")])
 
-def start_window_updates(spark: SparkSession, windows: DataFrame, path: str, checkpoint: str,
-                         available_now: bool = True, interval: str = "30 seconds") -> StreamingQuery:
-    """Write the changed windows of every micro-batch, tagged by batch id, for early reads."""
+    def sums(self, spark: SparkSession) -> DataFrame:
+        return self._all(spark, "sums", SUMS_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(spark, batch, path, batch_id)
+    def windows(self, spark: SparkSession) -> DataFrame:
+        """The newest state of every window."""
+        return _newest(self._all(spark, "windows", WINDOW_SCHEMA))
 
-    writer = (windows.writeStream.queryName("window_updates").outputMode("update")
-              .foreachBatch(handle).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    def alerts(self, spark: SparkSession) -> DataFrame:
+        """Published alerts that were not taken back."""
+        return _newest(self._all(spark, "alerts", ALERT_SCHEMA)).where("alert_level is not null")
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """The newest update of each window."""
-    row = F.struct(*[F.col(c) for c in WINDOW_COLUMNS if c not in ("zone_id", "window_start")])
-    return (updates.groupBy("zone_id", "window_start")
-            .agg(F.max_by(row, F.col("batch_id")).alias("_r"))
-            .select("zone_id", "window_start", "_r.*"))
+def _newest(rows: DataFrame) -> DataFrame:
+    """The row of each zone window that was written last."""
+    values = [c for c in rows.columns if c not in (*_KEYS, "written")]
+    return rows.groupBy(*_KEYS).agg(F.max_by(F.struct(*values), "written").alias("_row")).select(*_KEYS, "_row.*")
 
 
 def alerts_of(windows: DataFrame) -> DataFrame:
@@ -73,12 +68,40 @@ def alerts_of(windows: DataFrame) -> DataFrame:
                     alert_level().alias("alert_level")))
 
 
-def start_alert_publisher(final_windows: DataFrame, path: str, checkpoint: str,
-                          available_now: bool = True, interval: str = "30 seconds") -> StreamingQuery:
-    """Publish one alert per congested final window; a restart repeats none."""
-    writer = (alerts_of(final_windows).writeStream.queryName("alerts").outputMode("append")
-              .format("parquet").option("path", path).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+def add_batch(spark: SparkSession, changes: DataFrame, tables: WindowTables, batch_id: int,
+              width_s: int = WIDTH_S, lateness_s: int = LATENESS_S) -> None:
+    """Add a batch of clean readings to the state, then write the windows and alerts that change.
+
+    ``changes`` are described at ``sums_of_changes``.  Every table is written once under the batch's id, and the next
+    step reads what was written: a batch that is run again after a failure goes on where it stopped, even if its
+    readings are archived by then.
+    """
+    write_batch_once(spark, sums_of_changes(changes, width_s, lateness_s).repartition("day"), tables.folder("sums"), batch_id, ["day"])
+    clocks = f"{tables.base}/clock"
+    last = f"{tables.folder('clock')}/batch_id={batch_id - 1}" if batch_id else clocks
+    before = spark.read.schema("clock long").parquet(last).agg(F.max("clock")).first()[0] if path_exists(spark, last) else None
+    arrived = F.unix_micros(F.max("received_at"))
+    write_batch_once(spark, changes.agg(F.greatest(arrived, F.lit(before).cast("long")).alias("clock")), tables.folder("clock"), batch_id)
+    now = spark.read.parquet(f"{tables.folder('clock')}/batch_id={batch_id}").first()[0]
+
+    closes = F.unix_micros(add_seconds("window_start", width_s + lateness_s))
+    closed_by = lambda clock: F.coalesce(closes <= F.lit(clock).cast("long"), F.lit(False))
+    sums = tables.sums(spark)
+    due = spark.read.schema(SUMS_SCHEMA).parquet(f"{tables.folder('sums')}/batch_id={batch_id}").where("on_time.n > 0").select(*_KEYS, "day")
+    if before is not None:
+        # Windows whose time is up although nothing was added to them; only the days since the last clock are read.
+        first_day = utc_date(add_seconds(F.timestamp_micros(F.lit(before)), -width_s - lateness_s))
+        passed = sums.where((F.col("day") >= first_day) & closed_by(now) & ~closed_by(before) & (F.col("on_time.n") > 0))
+        due = due.union(passed.select(*_KEYS, "day")).distinct()
+    written = F.lit(time.time_ns()).alias("written")
+    rows = summed_windows(sums.join(due, [*_KEYS, "day"], "left_semi"), "on_time", width_s)
+    write_batch_once(spark, rows.select("*", closed_by(now).alias("final"), written), tables.folder("windows"), batch_id)
+
+    # A window that had closed before and is no longer congested takes its alert back: its level is null.
+    final = spark.read.schema(WINDOW_SCHEMA).parquet(f"{tables.folder('windows')}/batch_id={batch_id}").where("final")
+    alerts = final.where(F.coalesce(is_congested(), F.lit(False)) | closed_by(before)).select(
+        *_KEYS, "window_end", "avg_speed", "speed_stddev", alert_level().alias("alert_level"), "written")
+    write_batch_once(spark, alerts, tables.folder("alerts"), batch_id)
 
 
 def start_ranking_publisher(spark: SparkSession, final_windows: DataFrame, zones, path: str,
@@ -86,7 +109,7 @@ def start_ranking_publisher(spark: SparkSession, final_windows: DataFrame, zones
                             interval: str = "30 seconds") -> StreamingQuery:
     """Publish the top ``k`` zones by congestion index for every window as it finishes.
 
-    All zones of a window close at the same watermark, so they arrive in the
+    All zones of a window close at the same time, so they arrive in the
     same micro-batch and each batch can rank its own windows.  ``zones``
     returns the zone table; each batch's ranking is written once under its id.
     """
@@ -97,4 +120,5 @@ def start_ranking_publisher(spark: SparkSession, final_windows: DataFrame, zones
 
     writer = (final_windows.writeStream.queryName("zone_ranking").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()

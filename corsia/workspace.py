@@ -17,7 +17,7 @@ _ROOT_KEY = "spark.checkpoint.dir"
 # Version of the durable store layout and of the rules that fill it.  Raising
 # it starts new archives and checkpoints instead of resuming ones written by
 # jobs with different rules.
-STORE_VERSION = 6
+STORE_VERSION = 7
 _roots: dict[str, str] = {}
 
 

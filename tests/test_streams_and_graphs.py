@@ -12,7 +12,6 @@ from corsia.operators.routing import cheapest_paths
 from corsia.plans import churn, houses, ingest, traffic
 from corsia.plans.common import table
 from corsia.streaming.ingest import start_sensor_ingest
-from corsia.streaming.windows import counted_windows, start_final_windows
 from tests.oracle import rows_of
 
 
@@ -69,26 +68,6 @@ def test_restart_over_new_files_adds_no_duplicates(spark, small_dir, scratch):
     assert got.count() == got.dropDuplicates(["sensor_id", "timestamp"]).count() == want.count()
 
 
-def test_final_windows_drop_rows_later_than_the_bound(spark, scratch):
-    import datetime as dt
-    utc = dt.timezone.utc
-    t = lambda s: dt.datetime.fromisoformat(s).replace(tzinfo=utc)
-    rows = [("Z", t("2025-03-03T08:01:00"), 30.0, 1, t("2025-03-03T08:01:01")),
-            ("Z", t("2025-03-03T08:02:00"), 10.0, 1, t("2025-03-03T08:16:00")),
-            ("Z", t("2025-03-03T08:03:00"), 20.0, 1, t("2025-03-03T08:14:59"))]
-    df = spark.createDataFrame(rows, "zone_id string, timestamp timestamp, avg_speed_kmh double, vehicle_count long, received_at timestamp")
-    df.write.parquet(f"{scratch}/clean")
-    stream = spark.readStream.schema(df.schema).parquet(f"{scratch}/clean")
-    windows = counted_windows(stream)
-    upd = (windows.writeStream.outputMode("update").format("memory").queryName("w_case")
-           .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
-    upd.awaitTermination()
-    out = spark.sql("select * from w_case").first()
-    assert out.reading_count == 2 and out.avg_speed == 25.0
-    q = start_final_windows(windows, f"{scratch}/final", f"{scratch}/ck2")
-    q.awaitTermination()
-
-
 def _dijkstra(edges, origin):
     adj = defaultdict(list)
     for a, b, c in edges:
