@@ -109,15 +109,3 @@ def upsert(spark: SparkSession, table: str, rows: DataFrame, keys: list[str],
     else:
         merged = latest_per_key(existing.unionByName(rows), keys, order)
     return replace_table(spark, table, merged)
-
-
-def purge(spark: SparkSession, table: str, keep) -> DataFrame:
-    """Drop the rows of a lasting table that fail ``keep``.
-
-    Returns one row with ``kept_rows`` and ``dropped_rows``.  A second purge
-    with the same condition drops nothing.
-    """
-    df = current_table(spark, table)
-    k = F.coalesce(keep, F.lit(False))
-    replace_table(spark, table, df.where(k))
-    return df.agg(F.count_if(k).cast("long").alias("kept_rows"), F.count_if(~k).cast("long").alias("dropped_rows"))

@@ -263,23 +263,6 @@ def alert_notifications(alerts: DataFrame, subscriptions: DataFrame) -> DataFram
             .dropDuplicates(["subscriber_id", "zone_id", "window_start", "channel"]))
 
 
-def hourly_rollup(clean: DataFrame) -> DataFrame:
-    """Hourly zone traffic weighted by readings, rolled up from five-minute partials.
-
-    Sums and counts of each window are added, never their means, so every
-    reading weighs the same; ``window_count`` is the number of windows.
-    """
-    win = (clean.where(F.col("zone_id").isNotNull())
-           .groupBy("zone_id", bucket_start("timestamp", 300).alias("_w"))
-           .agg(F.count(F.lit(1)).alias("_n"), F.sum("avg_speed_kmh").alias("_speed"),
-                F.sum("vehicle_count").alias("_veh")))
-    return (win.groupBy("zone_id", bucket_start("_w", 3600).alias("hour_start"))
-            .agg(F.sum("_n").alias("reading_count"),
-                 (F.sum("_speed") / F.sum("_n")).alias("avg_speed"),
-                 F.sum("_veh").alias("total_vehicles"),
-                 F.count(F.lit(1)).alias("window_count")))
-
-
 def traffic_patterns(clean: DataFrame) -> DataFrame:
     """Profile per zone, weekday (Monday 0) and UTC hour."""
     return (clean.where(F.col("zone_id").isNotNull())

@@ -33,9 +33,9 @@ def cheapest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _current_speeds(spark: SparkSession, data_dir: str, now: str, max_age_s: int) -> DataFrame:
     """Mean speed of each zone's latest window that ended at most ``max_age_s`` before ``now``."""
-    from corsia.plans.traffic import current_zone_state_rows
+    from corsia.plans.stores import zone_state_at
 
-    return (current_zone_state_rows(spark, data_dir, now)
+    return (zone_state_at(spark, data_dir, now)
             .where(F.col("window_end") >= add_seconds(utc_instant(now), -max_age_s)).select("zone_id", "avg_speed"))
 
 

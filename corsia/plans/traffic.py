@@ -69,10 +69,6 @@ def zone_congestion_ranking(spark: SparkSession, data_dir: str, k: int = 5) -> D
     return tr.rank_zones(indexed(spark, data_dir), k)
 
 
-def current_zone_state_rows(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
-    return tr.current_zone_state(indexed(spark, data_dir), utc_instant(now))
-
-
 def active_alerts(spark: SparkSession, data_dir: str, now: str = NOW,
                   max_age_s: int = 900) -> DataFrame:
     at = utc_instant(now)
@@ -92,10 +88,6 @@ def zone_history(spark: SparkSession, data_dir: str, zone: str = "ZN-01",
     return tr.zone_history(windows_between(spark, data_dir, first, add_seconds(last, 300)), zone, first, last)
 
 
-def hourly_rollup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.hourly_rollup(clean(spark, data_dir))
-
-
 def traffic_patterns_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.traffic_patterns(clean(spark, data_dir))
 

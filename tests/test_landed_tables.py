@@ -4,9 +4,7 @@ import threading
 
 import pyarrow.parquet as pq
 
-from pyspark.sql import functions as F
-
-from corsia.operators.stores import current_table, purge, replace_table, upsert
+from corsia.operators.stores import current_table, replace_table, upsert
 from corsia.plans import ingest
 
 
@@ -46,10 +44,9 @@ def test_two_jobs_may_ask_for_one_archive_at_once(spark, small_dir):
     assert len(counts) == 2 and counts[0] == counts[1]
 
 
-def test_lasting_tables_merge_and_shrink(spark, scratch):
+def test_lasting_tables_merge(spark, scratch):
     table, rows = f"{scratch}/kept", lambda *r: spark.createDataFrame(list(r), "k long, v long")
     upsert(spark, table, rows((1, 1), (2, 5)), ["k"], ["v"])
     upsert(spark, table, rows((2, 4), (3, 3)), ["k"], ["v"])
     assert sorted(current_table(spark, table).collect()) == [(1, 1), (2, 5), (3, 3)]
-    assert purge(spark, table, F.col("v") > 1).first() == (2, 1)
     assert sorted(replace_table(spark, table, rows((9, 9))).collect()) == [(9, 9)]

@@ -8,7 +8,7 @@ import pytest
 from corsia.plans import churn, course, exercises, forecasting, houses, ingest, stores, traffic
 
 JOBS = [traffic.zone_window_stats, traffic.congestion_index, traffic.zone_congestion_ranking,
-        traffic.current_zone_state_rows, traffic.alert_notifications, traffic.assign_reading_zone,
+        stores.zone_state_at, traffic.alert_notifications, traffic.assign_reading_zone,
         traffic.approx_speed_quantiles, stores.hourly_zone_rollup, forecasting.attach_weather,
         forecasting.flag_special_events, forecasting.forecast_features, forecasting.forecast_arima,
         course.sorted_customers, course.balance_rank_in_segment, course.parts_above_mean_price,
