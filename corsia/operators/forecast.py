@@ -33,22 +33,29 @@ def slot_starts(spark, start, end, slot_s: int = SLOT_S) -> DataFrame:
     return spark.range(1).select(F.explode(_slots(start, end, slot_s)).alias("window_start"))
 
 
-def forecast_features(grid: DataFrame, slots: DataFrame, indexed: DataFrame, weather: DataFrame,
-                      events: DataFrame, slot_s: int = SLOT_S) -> DataFrame:
-    """History, weather, event and calendar features per grid cell, with 15 and 30 minute targets.
+def index_history(grid: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The congestion index ``ci`` of every grid cell with its last three values, last week's, and those to forecast.
 
     Lags and leads count grid slots, not rows with data, because the grid is
     complete.  A zone's series is bounded by the grid span, so ordering it per
-    zone stays small whatever the volume of readings.  Weather is city-wide, so
-    it is looked up once per slot and joined to the grid by slot.
+    zone stays small whatever the volume of readings.
     """
     ci = indexed.select("zone_id", "window_start", F.col("congestion_index").alias("ci"))
     w = Window.partitionBy("zone_id").orderBy("window_start")
-    hist = grid.join(ci, ["zone_id", "window_start"], "left").select(
+    return grid.join(ci, ["zone_id", "window_start"], "left").select(
         "zone_id", "window_start", "ci",
         F.lag("ci", 1).over(w).alias("ci_lag1"), F.lag("ci", 2).over(w).alias("ci_lag2"),
         F.lag("ci", 3).over(w).alias("ci_lag3"), F.lag("ci", WEEK_SLOTS).over(w).alias("ci_week_ago"),
         F.lead("ci", 3).over(w).alias("target_15"), F.lead("ci", 6).over(w).alias("target_30"))
+
+
+def forecast_features(grid: DataFrame, slots: DataFrame, indexed: DataFrame, weather: DataFrame,
+                      events: DataFrame, slot_s: int = SLOT_S) -> DataFrame:
+    """History, weather, event and calendar features per grid cell, with 15 and 30 minute targets.
+
+    Weather is city-wide, so it is looked up once per slot and joined to the grid by slot.
+    """
+    hist = index_history(grid, indexed)
     ends = slots.withColumn("window_end", add_seconds("window_start", slot_s))
     rain = latest_within(ends, weather.select("observed_at", "rain_mm"), ["window_start"],
                          "window_end", "observed_at", ["rain_mm"], 900).select("window_start", "rain_mm")
@@ -76,15 +83,16 @@ def _steps_ahead(ci: str, d: str, steps: tuple[int, int]) -> list[F.Column]:
     return found
 
 
-def arima_110_drift(features: DataFrame, cutoff, steps: tuple[int, int] = (3, 6)) -> DataFrame:
+def arima_110_drift(history: DataFrame, cutoff, steps: tuple[int, int] = (3, 6)) -> DataFrame:
     """Per-zone ARIMA(1,1,0) with drift fitted by least squares, forecast past the last slot.
 
     ``d_t = drift + phi * d_{t-1}`` on first differences; ``regr_slope`` and
     ``regr_intercept`` fit every zone in one aggregation.  With fewer than two
     pairs or a constant regressor, ``phi`` is 0 and ``drift`` the mean difference.
-    The recurrence for the horizon is unrolled in columns.
+    The recurrence for the horizon is unrolled in columns.  ``history`` is that of
+    ``index_history``.
     """
-    rows = features.where(F.col("window_start") < cutoff).select(
+    rows = history.where(F.col("window_start") < cutoff).select(
         "zone_id", "window_start", "ci", (F.col("ci") - F.col("ci_lag1")).alias("d"),
         (F.col("ci_lag1") - F.col("ci_lag2")).alias("d_prev"))
     pair = F.col("d").isNotNull() & F.col("d_prev").isNotNull()

@@ -62,23 +62,51 @@ def latest_within(left: DataFrame, obs: DataFrame, left_keys: list[str], left_ti
     return left.join(hits, left_keys, "left")
 
 
+def _bins(start: Column, end: Column, width_s: int) -> Column:
+    """The time bins that ``[start, end)`` touches."""
+    width = width_s * 1_000_000
+    first, last = F.floor(F.unix_micros(start) / width), F.floor((F.unix_micros(end) - 1) / width)
+    return F.explode(F.sequence(first, F.greatest(first, last)))
+
+
 def count_overlapping(left: DataFrame, left_keys: list[str], zone: str, start: str, end: str,
-                      intervals: DataFrame, i_zone: str, i_start: str, i_end: str, i_id: str) -> DataFrame:
+                      intervals: DataFrame, i_zone: str, i_start: str, i_end: str, i_id: str,
+                      bin_s: int = 86400) -> DataFrame:
     """Left rows with ``overlap_count``: distinct interval ids of the same zone overlapping them.
 
     An interval overlaps ``[start, end)`` when it starts before ``end`` and has
     no end yet or ends after ``start``.  Intervals ending before they start and
     null zones are ignored.
+
+    Both sides are dealt into time bins and meet by zone and bin, so a zone's history is
+    spread over tasks.  Intervals are first cut to the time that the left rows span, which bounds the bins of
+    those that are very long or have no end.
     """
+    span = left.agg(F.struct(F.min(start).alias("first"), F.max(end).alias("last"))).scalar()
     iv = (intervals
           .where(F.col(i_zone).isNotNull()
                  & (F.col(i_end).isNull() | (F.col(i_end) >= F.col(i_start))))
           .select(F.col(i_zone).alias("_izone"), F.col(i_start).alias("_istart"),
                   F.col(i_end).alias("_iend"), F.col(i_id).alias("_iid"))
-          .dropDuplicates())
-    cond = ((F.col(zone) == F.col("_izone")) & (F.col("_istart") < F.col(end))
+          .dropDuplicates().withColumn("_span", span)
+          .withColumn("_from", F.greatest("_istart", "_span.first")).withColumn("_to", F.least("_iend", "_span.last"))
+          .where(F.col("_from") <= F.col("_to"))
+          .select("_izone", "_istart", "_iend", "_iid", _bins(F.col("_from"), F.col("_to"), bin_s).alias("_ibin")))
+    rows = left.select(*left_keys, *[c for c in (zone, start, end) if c not in left_keys], _bins(F.col(start), F.col(end), bin_s).alias("_bin"))
+    cond = ((F.col(zone) == F.col("_izone")) & (F.col("_bin") == F.col("_ibin")) & (F.col("_istart") < F.col(end))
             & (F.col("_iend").isNull() | (F.col("_iend") > F.col(start))))
-    hits = (left.select(*left_keys, zone, start, end).join(iv, cond)
-            .groupBy(*left_keys).agg(F.count_distinct("_iid").alias("overlap_count")))
+    hits = rows.join(iv, cond).groupBy(*left_keys).agg(F.count_distinct("_iid").alias("overlap_count"))
     return (left.join(hits, left_keys, "left")
             .withColumn("overlap_count", F.coalesce("overlap_count", F.lit(0)).cast("long")))
+
+
+def split_hot_keys(left: DataFrame, right: DataFrame, key: str, spread_by: list[str], rows_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``key`` with a further key ``_part``, so that no task gets all rows of a frequent value.
+
+    The left rows of a value are dealt by ``spread_by`` over as many parts as hold about ``rows_per_part`` each; the right rows
+    are repeated for each part.  Values with fewer left rows have one part, values without any no right rows.
+    """
+    parts = left.groupBy(key).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+    dealt = left.join(parts, key).withColumn("_part", F.pmod(F.xxhash64(*spread_by), F.col("_parts"))).drop("_parts")
+    repeated = right.join(parts, key).withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
+    return dealt, repeated

@@ -62,13 +62,13 @@ def group_stats(df: DataFrame, keys: list[str], measures: dict[str, list[tuple[s
     return df.groupBy(*keys).agg(*aggs)
 
 
-def exact_mean(col: str, scale: int = 2) -> Column:
-    """Mean of a column holding values with ``scale`` decimals, computed in decimal.
+def exact_mean(col: str, scale: int = 10) -> Column:
+    """Mean of a column, computed in decimal from the first ``scale`` decimals of its values.
 
     Summing decimals keeps the mean exact, so rounding it afterwards follows the
     decimal digits rather than binary floating-point noise.
     """
-    return F.avg(F.col(col).cast(f"decimal(38,{scale})"))
+    return F.avg(F.col(col).cast(f"decimal(28,{scale})"))
 
 
 def round_half_up(value: Column, digits: int = 2) -> Column:
@@ -77,7 +77,7 @@ def round_half_up(value: Column, digits: int = 2) -> Column:
 
 
 def group_having(df: DataFrame, key: str, col: str, min_mean: float, names: dict[str, str],
-                 scale: int = 2) -> DataFrame:
+                 scale: int = 10) -> DataFrame:
     """Count, rounded mean, max and min for groups whose unrounded mean exceeds ``min_mean``.
 
     Presented by rounded mean, descending.

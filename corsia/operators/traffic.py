@@ -16,7 +16,7 @@ from corsia.functions.time import (
     utc_weekday,
 )
 from corsia.functions.traffic import alert_level, congestion_index, is_congested, level_rank, sensor_key
-from corsia.operators.joins import latest_version_at
+from corsia.operators.joins import latest_version_at, split_hot_keys
 
 # Declared schema of the landed sensor topic.
 READING_SCHEMA = T.StructType([
@@ -242,23 +242,22 @@ def active_alerts(current: DataFrame, now, max_age_s: int = 900) -> DataFrame:
             .select("zone_id", "window_start", "window_end", "avg_speed", "alert_level"))
 
 
-def alert_notifications(alerts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def alert_notifications(alerts: DataFrame, subscriptions: DataFrame, alerts_per_part: int = 10_000) -> DataFrame:
     """One row per subscriber, zone, window and channel admitted by the subscribed level.
 
     A subscription is live at the window end; 'moderate' admits both levels and
-    'severe' only severe alerts.  The fan-out is the result itself; the smaller
-    side is broadcast when a bounded count allows, otherwise both shuffle on zone.
+    'severe' only severe alerts.  The fan-out is the result itself; a zone with
+    more than ``alerts_per_part`` alerts is matched in several parts.
     """
     subs = (subscriptions.select("subscriber_id", "zone_id", "channel", "created_at",
                                  "cancelled_at", level_rank("min_level").alias("_min"))
-            .where(F.col("_min").isNotNull()).dropDuplicates()
-            .withColumnRenamed("zone_id", "_szone"))
+            .where(F.col("_min").isNotNull()).dropDuplicates())
     al = alerts.select("zone_id", "window_start", "window_end", "alert_level",
                        level_rank("alert_level").alias("_lvl"))
-    cond = ((al["zone_id"] == subs["_szone"]) & (subs["created_at"] <= al["window_end"])
-            & (subs["cancelled_at"].isNull() | (subs["cancelled_at"] > al["window_end"]))
-            & (al["_lvl"] >= subs["_min"]))
-    return (al.join(subs, cond)
+    al, subs = split_hot_keys(al, subs, "zone_id", ["window_start"], alerts_per_part)
+    live = ((F.col("created_at") <= F.col("window_end"))
+            & (F.col("cancelled_at").isNull() | (F.col("cancelled_at") > F.col("window_end"))))
+    return (al.join(subs, ["zone_id", "_part"]).where(live & (F.col("_lvl") >= F.col("_min")))
             .select("subscriber_id", "zone_id", "window_start", "channel", "alert_level")
             .dropDuplicates(["subscriber_id", "zone_id", "window_start", "channel"]))
 

@@ -48,7 +48,8 @@ def forecast_features(spark: SparkSession, data_dir: str, start: str = GRID_STAR
 
 
 def forecast_arima(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    return fc.arima_110_drift(forecast_features(spark, data_dir), utc_instant(cutoff))
+    grid = fc.slot_grid(table(spark, data_dir, "zones"), utc_instant(GRID_START), utc_instant(GRID_END))
+    return fc.arima_110_drift(fc.index_history(grid, indexed(spark, data_dir)), utc_instant(cutoff))
 
 
 def forecast_forest(spark: SparkSession, data_dir: str, split_at: str = SPLIT_AT) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corsia.functions.time import add_seconds, utc_date, utc_instant
 from corsia.operators import traffic as tr
+from corsia.operators.window_sums import summed_windows
 from corsia.plans.common import table
 
 NOW = "2025-03-17T00:00:00Z"
@@ -31,7 +32,10 @@ def clean_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.zone_window_stats(clean(spark, data_dir))
+    """All zone windows, added up from the sums that ingestion keeps; the readings are not read again."""
+    from corsia.plans.windows_stream import run_window_stream
+
+    return summed_windows(run_window_stream(spark, data_dir).sums(spark), "every")
 
 
 def windows_between(spark: SparkSession, data_dir: str, start: Column, end: Column) -> DataFrame:
