@@ -6,6 +6,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -89,42 +90,45 @@ class Encoder:
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.normalise = Normaliser(proto.normalizer_spec)
-        self.lengths = [1 if p.type == p.BYTE else len(p.piece.encode()) for p in proto.pieces]
+        self.lengths = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in proto.pieces], np.int32)
+        # The bytes of text that each piece takes if its marks are spaces.
+        self.spans = self.lengths - 2 * np.array([p.piece.count(MARK) for p in proto.pieces], np.int32)
         spec = proto.normalizer_spec
         self.identity = not spec.precompiled_charsmap and not spec.remove_extra_whitespaces and spec.add_dummy_prefix
         self.apart = self.identity and proto.trainer_spec.byte_fallback and not any(
             p.type in (p.NORMAL, p.USER_DEFINED) and ("\n" in p.piece or MARK in p.piece.lstrip(MARK)) for p in proto.pieces)
-        self.cache: dict[str, tuple] = {}
-
-    def _part(self, part: str) -> tuple[list[int], list[int]]:
-        """The pieces of a part, and the bytes of text that each one takes if marks are spaces."""
-        if part[0] == MARK:
-            ids = self.library.encode(part[1:] + "\n")[:-1]
-        else:
-            ids = self.library.encode("\n" + part)[2:]
-        sizes = [self.lengths[i] - 2 * self.library.id_to_piece(i).count(MARK) for i in ids]
-        if len(self.cache) >= CACHED_PARTS:
-            self.cache.clear()
-        self.cache[part] = ids, sizes
-        return ids, sizes
-
-    def encode(self, text: str) -> tuple[list[int], np.ndarray]:
-        """Piece ids, and the position in the UTF-8 text where each piece's span ends.
+        self.recent: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
+
+    def _learn(self, parts: set[str]) -> None:
+        """Have the pieces of ``parts`` in ``recent``; what two generations of parts did not use is forgotten."""
+        if len(self.recent) > CACHED_PARTS:
+            self.recent, self.older = {}, self.recent
+        missing = parts.difference(self.recent)
+        new = list(missing.difference(self.older))
+        self.recent.update((p, self.older[p]) for p in missing if p in self.older)
+        # The line feed keeps the library from putting a mark before the part.
+        self.recent.update(zip(new, (ids[2:] for ids in self.library.encode(["\n" + p for p in new], num_threads=1))))
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text the piece ids, and the position in the UTF-8 text where each piece's span ends.
 
         The spans follow one another from position 0; a piece of only the leading mark is empty.
         """
-        if not text:
-            return [], np.zeros(0, np.int32)
-        if not self.apart or MARK in text:
-            ids = self.library.encode(text)
-            _, source = self.normalise(text.encode())
-            return ids, np.array(source, np.int32)[np.cumsum([self.lengths[i] for i in ids])]
-        ids, sizes, cache = [], [], self.cache
-        for part in _PARTS.findall(MARK + text.replace(" ", MARK)):
-            got = cache.get(part) or self._part(part)
-            ids += got[0]
-            sizes += got[1]
-        return ids, np.cumsum(np.array(sizes, np.int32), dtype=np.int32) - 1
+        cut = {i: _PARTS.findall(MARK + t.replace(" ", MARK)) for i, t in enumerate(texts) if t and self.apart and MARK not in t}
+        self._learn(set().union(*cut.values()))
+        pieces, coded = self.recent.__getitem__, []
+        for i, text in enumerate(texts):
+            if i in cut:
+                ids = np.fromiter(chain.from_iterable(map(pieces, cut[i])), np.int32)
+                coded.append((ids, np.cumsum(self.spans[ids], dtype=np.int32) - 1))
+            elif text:
+                ids = np.array(self.library.encode(text), np.int32)
+                _, source = self.normalise(text.encode())
+                coded.append((ids, np.array(source, np.int32)[np.cumsum(self.lengths[ids])]))
+            else:
+                coded.append((np.zeros(0, np.int32), np.zeros(0, np.int32)))
+        return coded
 
 
 @lru_cache(maxsize=1)
@@ -146,13 +150,13 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model)
         for batch in slices(batches, "text", 2_000_000):
-            coded = [own.encode(t.decode("utf-8", "replace")) for t in utf8(batch.column("text"))]
+            coded = own.encode([t.decode("utf-8", "replace") for t in utf8(batch.column("text"))])
             offsets = np.cumsum([0, *(len(ids) for ids, _ in coded)]).astype(np.int32)
-            ids = np.fromiter((i for ids, _ in coded for i in ids), np.int32, offsets[-1])
-            ends = np.concatenate([e for _, e in coded])
+            ids, ends = (np.concatenate(c) for c in zip(*coded))
+            decoded = own.library.decode([ids.tolist() for ids, _ in coded], num_threads=1)
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, ids), pa.ListArray.from_arrays(offsets, ends.astype(np.int32)),
-                 pa.array([own.library.decode(ids) if ids else "" for ids, _ in coded], pa.string())],
+                [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, ids), pa.ListArray.from_arrays(offsets, ends),
+                 pa.array(decoded, pa.string())],
                 names=["doc_id", "ids", "ends", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, ends array<int>, decoded string")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from corsia.llm import pieces
 from corsia.llm.chat_format import PARTS, chat_digests, format_chats, read_chats
 from corsia.llm.pieces import Encoder, Normaliser, encode_pieces
 from corsia.llm.vector_links import linked_vectors
@@ -43,6 +44,7 @@ def test_pieces_equal_the_library_and_tile_the_text(spark, model_file):
     texts = [None, "", " ", "  a  b ", "\n\n x\n", "▁a ▁▁b", "<s> </s> <0x0A>", "é🤗‍漢", "a\tb\r\n", "word " * 3000 + "x" * 500]
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert encode_pieces(docs.limit(0), model_file).count() == 0
     for row in encode_pieces(docs, model_file).collect():
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == library.encode(text) and row["decoded"] == library.decode(row["ids"])
@@ -53,10 +55,18 @@ def test_both_ways_to_find_spans_agree(model_file):
     with open(model_file, "rb") as f:
         own = Encoder(f.read())
     text = " a  bé\n漢字 🤗 end "
-    quick = own.encode(text)
+    quick, empty = own.encode([text, ""])
     own.apart = False
-    slow = own.encode(text)
-    assert quick[0] == slow[0] and quick[1].tolist() == slow[1].tolist()
+    slow, also_empty = own.encode([text, ""])
+    assert [x.tolist() for x in quick] == [x.tolist() for x in slow] and len(empty[0]) == len(also_empty[0]) == 0
+
+
+def test_forgotten_parts_are_encoded_again(model_file, monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED_PARTS", 2)
+    with open(model_file, "rb") as f:
+        own = Encoder(f.read())
+    for text in ("one two three four", "five six seven", "one five eight", "", "one two") * 3:
+        assert own.encode([text])[0][0].tolist() == own.library.encode(text)
 
 
 def test_character_map_equals_the_library():
