@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import secrets
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corsia.llm.language_id import identify_languages
@@ -25,7 +26,10 @@ KEY_SETTING = "spark.corsia.pseudonym.key"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "corsia")
+    """The key of the session; without one a random key is set, so pseudonyms agree within this session only."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def piece_model() -> str:
@@ -35,10 +39,16 @@ def piece_model() -> str:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes of each document, beside its source's target."""
-    sizes, pieces = mix(read_table(spark, data_dir, "documents"))
-    taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return sizes.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
+    return taken_words(*mix(read_table(spark, data_dir, "documents")))
+
+
+def taken_words(sizes: DataFrame, pieces: DataFrame, most: int = 2) -> DataFrame:
+    """What the mix takes of each row of ``sizes``; rows of one id share what is taken of it, none over ``most`` times its size."""
+    taken = pieces.groupBy(F.col("doc_id").alias("taken_id")).agg(F.sum("n_words").alias("all_taken"))
+    before = Window.partitionBy("doc_id").orderBy("source", "size").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.coalesce("all_taken", F.lit(0)) - most * F.coalesce(F.sum("size").over(before), F.lit(0))
+    return sizes.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")), "left").select(
+        "doc_id", "size", "source_size", "target", F.least(most * F.col("size"), F.greatest(left, F.lit(0))).cast("long").alias("taken"), "source")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,7 +16,6 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class Network(NamedTuple):
@@ -133,7 +131,7 @@ def identify_languages(docs: DataFrame, known: DataFrame, per_language: int = 50
         for batch in slices(batches, "text", 1_000_000):
             found = []
             for text in utf8(batch.column("text")):
-                if not network or not _LETTER.search(text.decode("utf-8", "replace")):
+                if not network or not any(map(str.isalpha, text.decode("utf-8", "replace"))):
                     found.append((UNKNOWN, 0.0))
                     continue
                 rows = windows_of(text)

@@ -56,7 +56,13 @@ _DOMAIN = re.compile(r"(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z])")
 
 
 def permute(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
-    """A keyed permutation of all lists with ``values[i]`` in 0..``sizes[i]``-1 (at most 256 each)."""
+    """A keyed permutation of all lists with ``values[i]`` in 0..``sizes[i]``-1 (at most 256 each).
+
+    A single value is moved by a keyed distance, never by none.
+    """
+    if len(values) == 1:
+        shift = int.from_bytes(hashlib.shake_256(b"%s|%s" % (key, kind.encode())).digest(8))
+        return [(values[0] + 1 + shift % max(sizes[0] - 1, 1)) % sizes[0]]
     values, half = list(values), len(values) // 2
     sides = (range(half), range(half, len(values)))
     for r in range(ROUNDS):
@@ -68,14 +74,22 @@ def permute(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[
     return values
 
 
+def _like(letter: str) -> str:
+    """The letters of the same case in the 16 code points around one beyond ASCII; nothing for other characters."""
+    if letter.isascii() or not letter.isalpha():
+        return ""
+    start = ord(letter) & ~15
+    return "".join(c for c in map(chr, range(start, start + 16)) if c.isalpha() and c.islower() == letter.islower())
+
+
 def permute_text(text: str, key: bytes, kind: str) -> str:
-    """Permute digits among digits and letters among letters of their case; all else stays.
+    """Permute digits among digits and letters among letters of their case and alphabet; all else stays.
 
-    A text of hexadecimal digits in one case stays hexadecimal.
+    A credential of hexadecimal digits in one case stays hexadecimal.
     """
-    hexadecimal = re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text) and not text.isdigit()
+    hexadecimal = kind == "secret" and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text) and not text.isdigit()
     letters = ("abcdef", "ABCDEF") if hexadecimal else ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    sets = [next((s for s in ("0123456789", *letters) if c in s), "") for c in text]
+    sets = [next((s for s in ("0123456789", *letters) if c in s), _like(c)) for c in text]
     at = [i for i, s in enumerate(sets) if s]
     new = permute([sets[i].index(text[i]) for i in at], [len(sets[i]) for i in at], key, kind)
     out = list(text)

@@ -80,7 +80,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
 
     ``vectors`` has vec_id, embedding and label.  Returns vec_id, n_links (other vectors linked
     directly) and component_id (smallest vec_id reachable), for every row.  A vector without label,
-    or that is null, zero or not finite, links with nothing.
+    or that is null, zero or not finite, links with nothing.  A vector shorter than the longest is filled up with zeros.
+    Repeated rows link with each other; rows of one id but different vectors all get the most links and the smallest component.
 
     Equal vectors are compared once.  Unit vectors are sorted by label and by the cells of a grid
     over the leading principal axes, cells as wide as the largest distance of a link; runs of them
@@ -91,6 +92,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
     fit = F.col("label").isNotNull() & usable(F.col("vector"))
     kept = rows.where(fit).withColumn("vector", F.transform("vector", lambda x: x.cast("double")))
+    missing = kept.agg(F.max(F.size("vector"))).scalar() - F.size("vector")
+    kept = kept.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), missing)))
     classes = stored(kept.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector_classes")
     axes = principal_axes(classes, GRID_DIMS)
 
@@ -152,6 +155,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = classes.join(counts, "node").join(groups, "node", "left").select(
         F.col("label").alias("label2"), F.col("vector").alias("vector2"), "links", F.coalesce("component", "node").alias("component"))
-    known = kept.join(named, (F.col("label") == F.col("label2")) & (F.col("vector") == F.col("vector2"))).select("vec_id", "links", "component")
+    known = (kept.join(named, (F.col("label") == F.col("label2")) & (F.col("vector") == F.col("vector2")))
+             .groupBy("vec_id").agg(F.max("links").alias("links"), F.min("component").alias("component")))
     return rows.select("vec_id").join(known, "vec_id", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))

@@ -98,3 +98,9 @@ def test_vector_links_equal_brute_force(spark):
     want = {r[0]: (int(n) - 1, int(g)) for r, n, g in zip(fit, near.sum(axis=1), group)}
     assert found == want | {i: (0, i) for i in range(901, 906)}
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_vectors_of_different_lengths_are_compared(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.0, 0.1], 0), (3, [0.0, 0.0, 1.0], 0), (3, [0.0, 0.0, 1.0], 0)]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (3, 1, 3)]

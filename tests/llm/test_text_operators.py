@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from corsia.llm.components import connected_components
+from corsia.llm.jobs import KEY_SETTING, pseudonym_key, taken_words
 from corsia.llm.language_id import identify_languages
 from corsia.llm.language_model import PRIOR, score_texts
 from corsia.llm.mixing import mix, mixed_texts
@@ -118,6 +119,14 @@ def test_mix_meets_targets_and_repeats_itself(docs, nothing):
     assert mix(nothing)[1].count() == 0
 
 
+def test_rows_of_one_id_share_what_the_mix_takes(spark):
+    rows = [(1, "a b c d " * 25, "x"), (1, "a b c d " * 25, "x"), (1, "e f", None), (None, "g " * 40, "x"), (2, "h " * 500, "y")]
+    sizes, pieces = mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=4)
+    found = taken_words(sizes, pieces).collect()
+    assert len(found) == len(rows) and all(0 <= r["taken"] <= 2 * r["size"] for r in found)
+    assert sum(r["taken"] for r in found) == pieces.agg(F.sum("n_words")).first()[0]
+
+
 def test_a_document_taken_whole_keeps_its_white_space(spark):
     text = " One  two\tthree\n\nfour five six seven "
     docs = spark.createDataFrame([(1, text), (2, "a b c d")], "doc_id long, text string")
@@ -147,6 +156,31 @@ def test_rules_single_out_poor_documents_and_need_labels(spark):
     assert judge_quality(docs, docs.limit(0).select("doc_id", "quality")).where("not kept").count() == 0
 
 
+def test_mail_boxes_of_any_alphabet_and_length_change(spark):
+    # Mail addresses made up for the test.
+    for box in ("иван", "ΜΑΡΙΑ", "é", "x", "7", "a.b"):
+        new, count = pseudonymised(f"to {box}@mail.test", b"key")
+        changed = new.removeprefix("to ").removesuffix("@mail.test")
+        assert count == 1 and changed != box and len(changed) == len(box) and changed.islower() == box.islower()
+    singles = {pseudonymised(f"{c}@mail.test", b"key")[0] for c in "abcdefghijklmnopqrstuvwxyz"}
+    assert len(singles) == 26
+
+
+def test_a_session_without_a_key_gets_a_random_one(spark):
+    spark.conf.unset(KEY_SETTING)
+    key = pseudonym_key(spark)
+    assert len(key) == 64 and pseudonym_key(spark) == key
+    spark.conf.unset(KEY_SETTING)
+    assert pseudonym_key(spark) != key
+
+
+def test_numbers_and_fractions_are_no_language(spark):
+    rows = [(1, "der Hund und die Katze " * 9, "de"), (2, "the dog and the cat " * 9, "en"), (3, "12 ½ ² ³ ٣", None), (4, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs, docs).collect()}
+    assert found == {1: "de", 2: "en", 3: "und", 4: "und"}
+
+
 def test_pseudonyms_keep_formats_and_links(docs, nothing):
     # All values are made up for the test.
     text = "mail ann.b7@mail.example on 2024-02-29 (29/02/2024), card 4111 1111 1111 1111, not 4111 1111 1111 1112, +1 (212) 555-0100, 10.0.0.255 v1.2"
