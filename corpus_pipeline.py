@@ -35,8 +35,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every SimHash group, the one with the smallest doc_id."""
-    return _only(docs, near_duplicates(docs, shingle=4, distance=4).where("doc_id = component_id"))
+    """One document of every SimHash group, the one with the smallest doc_id; rows that share an id are one document."""
+    return _only(docs, near_duplicates(docs, shingle=4, distance=4).where("doc_id = component_id")).dropDuplicates(["doc_id"])
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
