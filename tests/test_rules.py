@@ -59,13 +59,12 @@ def test_utc_calendar_fields_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_pm10_sample_answer(spark):
-    # The course's sample of five readings; the published answer is s1 and s2 once each.
-    lines = ["s1,2023-01-01,55", "s1,2023-01-01,40", "s2,2023-01-02,60", "s2,2023-01-03,45",
-             "s3,2023-01-04,50"]
+def test_readings_at_the_threshold_do_not_exceed_it(spark):
+    lines = ["north,2024-05-01,50", "north,2024-05-02,50.1", "harbour,2024-05-01,88", "harbour,2024-05-02,12",
+             "park,2024-05-01,50.0"]
     df = agg.parse_station_readings(spark.createDataFrame([(x,) for x in lines], "line string"))
     got = agg.exceedance_count(df.where("_ok"), "station_id", "pm10").collect()
-    assert sorted(tuple(r) for r in got) == [("s1", 1), ("s2", 1)]
+    assert sorted(tuple(r) for r in got) == [("harbour", 1), ("north", 1)]
 
 
 def test_pm10_days_versus_readings(spark):

@@ -15,14 +15,15 @@ def test_rows_with_names_only_infer_types(spark):
 
 
 def test_json_lines_infer_fields_alphabetically(spark, scratch):
-    path = f"{scratch}/orders.json"
+    # Made-up bicycle counters.
+    path = f"{scratch}/counters.json"
     with open(path, "w") as fh:
-        for row in ({"stato": "completato", "importo": 150.0, "ordine_id": 1001, "cliente": "A"},
-                    {"stato": "in attesa", "importo": 99.5, "ordine_id": 1002, "cliente": "B"}):
+        for row in ({"street": "Canal Walk", "bikes": 12, "open": True}, {"wind": 3.5, "street": None, "bikes": 7}):
             fh.write(json.dumps(row) + "\n")
     df = read_json_lines(spark, path)
-    assert df.columns == ["cliente", "importo", "ordine_id", "stato"]
-    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "double", "bigint", "string"]
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("bikes", "bigint"), ("open", "boolean"), ("street", "string"), ("wind", "double")]
+    assert sorted(df.select("bikes", "wind").collect()) == [(7, 3.5), (12, None)]
 
 
 def test_csv_single_file_round_trip_keeps_awkward_text(spark, scratch):
