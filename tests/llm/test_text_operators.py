@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corsia.llm import repeats
 from corsia.llm.components import connected_components
 from corsia.llm.jobs import KEY_SETTING, pseudonym_key, taken_words
 from corsia.llm.language_id import identify_languages
@@ -47,12 +48,11 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeats_equal_brute_force(docs, nothing):
-    length, seen = 400, collections.Counter()
-    texts = [(t or "").encode() for t in _texts()]
+def _check_repeats(found, texts, length=400):
+    """Compare kept bytes and removed runs with every window of every text."""
+    seen = collections.Counter()
     for t in texts:
         seen.update(t[p:p + length] for p in range(len(t) - length + 1))
-    found = {r["doc_id"]: r for r in remove_repeats(docs, length).collect()}
     assert len(found) == len(texts)
     for i, t in enumerate(texts):
         gone = bytearray(len(t))
@@ -61,9 +61,40 @@ def test_repeats_equal_brute_force(docs, nothing):
                 gone[p:p + length] = b"\1" * length
         assert bytes(found[i]["kept"]) == bytes(b for b, x in zip(t, gone) if not x)
         assert [(r["start"], r["stop"]) for r in found[i]["removed"]] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
+
+
+@pytest.mark.parametrize("most", [512, 3])
+def test_repeats_equal_brute_force(docs, nothing, most, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_VARIANTS", most)
+    found = {r["doc_id"]: r for r in remove_repeats(docs, 400).collect()}
+    _check_repeats(found, [(t or "").encode() for t in _texts()])
     assert remove_repeats(nothing).count() == 0
 
 
+def test_a_passage_with_many_surroundings_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_VARIANTS", 4)
+    draw = random.Random(8)
+    text = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    shared = text(900)
+    texts = []
+    for _ in range(60):
+        start = draw.randrange(500)
+        passage = list(shared[start:start + draw.randint(380, 500)])
+        if draw.random() < 0.5:
+            passage[draw.randrange(len(passage))] = "#"
+        texts.append(text(draw.randint(0, 300)) + "".join(passage) + text(draw.randint(0, 300)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    _check_repeats({r["doc_id"]: r for r in remove_repeats(docs).collect()}, [t.encode() for t in texts])
+
+
+def test_texts_without_or_with_the_same_id_lose_their_own_passages(spark):
+    shared, other = "ab cd" * 100, "".join(map(str, range(400)))
+    rows = [(None, f"{shared}!"), (1, f"?{shared}"), (1, other), (1, other[:390]), (2, f"{other} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in remove_repeats(docs).collect()}
+    assert found == {(None, 501, b"!"), (1, 501, b"?"), (1, len(other), b""), (1, 390, other[:390].encode()), (2, len(other) + 4, b" end")}
+
+
 def test_simhash_groups_equal_brute_force(docs, nothing):
     prints = []
     for t in _texts():
