@@ -1,4 +1,4 @@
-"""Score texts by a smoothed n-gram model that keeps every n-gram of its training texts."""
+"""Score texts by a weighted backoff automaton over every n-gram of its training texts."""
 
 from __future__ import annotations
 
@@ -15,7 +15,8 @@ from corsia.llm.texts import utf8
 
 #: Stands for the end of a text; no word holds white space.
 END = b"\n"
-#: How many occurrences the estimate after a shorter context is worth beside a context's own.
+#: How many occurrences the estimate after a shorter context is worth beside a context's own.  Of 2 to 500 it
+#: gives training texts the highest probability when each word is left out of the counts that predict it.
 PRIOR = 50.0
 #: Bits of an n-gram's hash: ten billion different n-grams leave one in 30 million sharing its hash.
 HASH_BITS = 58
@@ -113,25 +114,83 @@ def _answered(shard: pa.Table) -> pa.Table:
         "tokens": pa.array([int(words.sum())] * len(sizes), pa.int64()), "kinds": pa.array([int((words > 0).sum())] * len(sizes), pa.int64())})
 
 
+class Automaton(NamedTuple):
+    """The part of the model that a block of texts can reach; n-grams are numbered from 1.
+
+    A state is an n-gram seen in training that the last words match, and 0 stands for no words.  A state
+    has an arc for each word seen after it; for other words its failure arc leads to the state without the
+    first word.  State 0 has an arc for every word.
+    """
+
+    arcs: list[np.ndarray]  # by words of the state, then by position: the n-gram that the word there completes, 0 for none
+    weight: np.ndarray  # log10 probability that an n-gram's arc adds
+    target: np.ndarray  # the state an n-gram's arc leads to
+    failure: np.ndarray  # log10 weight of a state's failure arc
+    shorter: np.ndarray  # the state that the failure arc leads to
+
+
+def automaton_of(grams: Grams, totals: np.ndarray, tokens: int, kinds: int) -> Automaton:
+    """Build states and arcs from the training counts of the different n-grams, in the order of their keys."""
+    order = np.argsort(grams.keys)
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.repeat(np.arange(1, len(totals) + 1, dtype=np.int32), np.diff(runs(grams.keys[order]), append=len(order)))
+    del order
+    counts = np.zeros(len(totals) + 1)
+    counts[1:] = totals
+    weight = np.zeros(len(counts))
+    target, shorter = np.zeros(len(counts), np.int32), np.zeros(len(counts), np.int32)
+    size, arcs = int(grams.sizes.sum()), []
+    before = np.zeros(size, np.int32)
+    for n, (ends, own) in enumerate(zip(grams.ends, np.split(numbers, np.cumsum([len(e) for e in grams.ends])[:-1]), strict=True)):
+        seen = counts[own] > 0
+        if n:
+            context = counts[before[ends - 1]]
+            chance[ends] = (counts[own] + PRIOR * chance[ends]) / (context + PRIOR)
+        else:
+            chance = (counts[own] + 1) / (tokens + kinds + 1)
+        weight[own], shorter[own] = np.log10(chance[ends]), before[ends]
+        target[own] = np.where(seen, own if n + 1 < len(grams.ends) else before[ends], 0)
+        before = np.zeros(size, np.int32)
+        before[ends] = own
+        arcs.append(before if n == 0 else np.where(counts[before] > 0, before, 0).astype(np.int32))
+    counts += PRIOR
+    np.divide(PRIOR, counts, out=counts)
+    return Automaton(arcs, weight, target, np.log10(counts, out=counts), shorter)
+
+
+def walked(automaton: Automaton, starts: np.ndarray, sizes: np.ndarray) -> list[float]:
+    """log10 probability of each text: one walk from left to right that carries the state."""
+    arcs = [memoryview(a) for a in automaton.arcs]
+    weight, target, failure, shorter = map(memoryview, automaton[1:])
+    scores, most = [], len(arcs) - 1
+    for start, size in zip(starts.tolist(), sizes.tolist(), strict=True):
+        state, words, score = 0, 0, 0.0
+        for i in range(start, start + size):
+            arc = arcs[words][i]
+            while not arc:
+                score += failure[state]
+                state = shorter[state]
+                words -= 1
+                arc = arcs[words][i]
+            score += weight[arc]
+            state = target[arc]
+            words = 0 if not state else words + 1 if words < most else most
+        scores.append(score)
+    return scores
+
+
 def _scored(order: int):
     """The scores of a block's texts, from the counts of its n-grams."""
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams, answers = grams_of(utf8(block["text"].combine_chunks()), order), answers.sort_by("shard")
         totals = np.concatenate([unpacked(c, n) for c, n in zip(answers["counts"].to_pylist(), answers["size"].to_pylist(), strict=True)])
         tokens, kinds = (sum(answers[c].to_pylist()) for c in ("tokens", "kinds"))
-        at = np.argsort(grams.keys)
-        counts = np.empty(len(at))
-        counts[at] = np.repeat(totals, np.diff(runs(grams.keys[at]), append=len(at)))
-        shorter, *longer = np.split(counts, np.cumsum([len(e) for e in grams.ends])[:-1])
-        known, chance = shorter > 0, (shorter + 1) / (tokens + kinds + 1)
-        base = np.log10(chance)
-        for ends, found in zip(grams.ends[1:], longer, strict=True):
-            chance[ends] = (found + PRIOR * chance[ends]) / (shorter[ends - 1] + PRIOR)
-            shorter = np.zeros(len(chance))
-            shorter[ends] = found
+        model = automaton_of(grams, totals, tokens, kinds)
+        words = model.arcs[0]
         each = lambda values: np.add.reduceat(values, grams.starts)
-        return pa.table({"doc_id": block["doc_id"], "n_tokens": grams.sizes, "n_known": each(known.astype(np.int64)),
-                         "train_tokens": np.full(len(grams.sizes), tokens, np.int64), "base_score": each(base), "score": each(np.log10(chance))})
+        return pa.table({"doc_id": block["doc_id"], "n_tokens": grams.sizes, "n_known": each((totals[words - 1] > 0).astype(np.int64)),
+                         "train_tokens": np.full(len(grams.sizes), tokens, np.int64), "base_score": each(model.weight[words]),
+                         "score": pa.array(walked(model, grams.starts, grams.sizes), pa.float64())})
 
     return run
 
@@ -143,7 +202,8 @@ def score_texts(docs: DataFrame, learned: Column, order: int = 3, block_bytes: i
     the text, ``base_score`` that of single words alone.  One word's probability is (count + 1) /
     (tokens + kinds + 1), so unseen words have their part.  After a context it is (count of the n-gram +
     PRIOR * probability after the context without its first word) / (count of the context + PRIOR); all
-    probabilities after a context add up to one.  A null or empty text is only its end.
+    probabilities after a context add up to one.  A null or empty text is only its end.  Repeated rows and
+    rows of one id are scored, and learned from, each on its own.
 
     Every n-gram counts, however rare.  The table of n-grams is spread over tasks by hash.  Blocks of
     texts send it each different n-gram once with their own count, so a very common one costs a row's

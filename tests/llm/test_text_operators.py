@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from corsia.llm import repeats
 from corsia.llm.components import connected_components
 from corsia.llm.jobs import KEY_SETTING, pseudonym_key, taken_words
 from corsia.llm.language_id import identify_languages
-from corsia.llm.language_model import PRIOR, score_texts
+from corsia.llm.language_model import PRIOR, automaton_of, grams_of, score_texts, tokens_of, walked
 from corsia.llm.mixing import mix, mixed_texts
 from corsia.llm.pseudonyms import pseudonymise, pseudonymised
 from corsia.llm.quality_rules import judge_quality, text_measures
@@ -286,6 +287,32 @@ def test_model_scores_known_text_best_and_adds_up(docs, nothing):
     assert score_texts(nothing, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_a_walk_with_unseen_words_follows_failure_arcs(order):
+    draw = random.Random(order)
+    texts = [b" ".join(draw.choices([b"a", b"b", b"c", b"d", b"e"], k=draw.randint(0, 30))) for _ in range(30)]
+    texts += [b"", b"a b new a b c", b"new new", b"c new"]  # not learned from, as are the last ten of the others
+    learned = 20
+    seen = collections.Counter(tuple(w[i:i + n]) for w in map(tokens_of, texts[:learned]) for n in range(1, order + 1) for i in range(len(w) - n + 1))
+    grams = grams_of(texts, order)
+    different, number = np.unique(grams.keys, return_inverse=True)
+    in_training = np.concatenate([np.repeat(np.arange(len(texts)) < learned, grams.sizes)[ends] for ends in grams.ends])
+    totals = np.bincount(number, in_training, len(different)).astype(np.uint64)
+    words = [g for g in seen if len(g) == 1]
+    found = walked(automaton_of(grams, totals, sum(seen[w] for w in words), len(words)), grams.starts, grams.sizes)
+
+    def chance(context, word):
+        if context and not seen[context]:
+            return chance(context[1:], word)
+        lower = chance(context[1:], word) if context else (seen[word,] + 1) / (sum(seen[w] for w in words) + len(words) + 1)
+        return (seen[*context, word] + PRIOR * lower) / (seen[context] + PRIOR) if context else lower
+
+    for text, score in zip(texts, found, strict=True):
+        own = tokens_of(text)
+        expected = sum(math.log10(chance(tuple(own[max(0, k - order + 1):k]), w)) for k, w in enumerate(own))
+        assert math.isclose(score, expected, rel_tol=1e-9)
+
+
 def test_rare_word_pairs_count_in_a_large_corpus(spark):
     # Made-up texts: two words that stand together in three of 40,000 short texts only.
     rows = [(i, "rare pair" if i < 3 else f"common words {i % 50} come again and again here") for i in range(40_000)]
