@@ -54,8 +54,8 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None
                    checkpoint_every: int = 4, doublings: int = 1) -> DataFrame:
     """``(origin, destination, travel_s, hops, prev_node)`` for every node reachable from an origin.
 
-    ``edges(src, dst, cost)`` with positive costs of any type that adds up and compares; ``origins(node)``.  The
-    origin itself is not a destination.
+    ``edges(src, dst, cost)`` with positive costs of any type that adds up and compares; ``origins(node)``.  Nodes may
+    be of any type that compares.  The origin itself is not a destination.
     """
     spark = edges.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -67,7 +67,7 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame, partitions: int | None
         F.col("hops").alias("_ehops"), F.col("last").alias("_elast"))
     start = origins.select(F.col("node").alias("origin"), F.col("node"),
                            F.lit(0).cast(edges.schema["cost"].dataType).alias("cost"), F.lit(0).alias("hops"),
-                           F.lit(None).cast("long").alias("prev")).distinct()
+                           F.lit(None).cast(edges.schema["src"].dataType).alias("prev")).distinct()
     state = start.repartition(n, "origin", "node").checkpoint()
     frontier = state
     cached = []

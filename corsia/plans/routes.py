@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corsia.functions.time import add_seconds, utc_instant
+from corsia.operators.closures import closure_impact
 from corsia.operators.routing import cheapest_paths, node_lists
 from corsia.plans.common import table
 from corsia.streaming.routes import live_edges, timed_segments
@@ -24,11 +25,18 @@ def _hubs(spark: SparkSession) -> DataFrame:
     return spark.range(HUBS[0], HUBS[1] + 1).select(F.col("id").alias("node"))
 
 
+def _free_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _segments(spark, data_dir).select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
+                                             (F.col("length_m") / (F.col("speed_limit_kmh") / 3.6)).alias("cost"))
+
+
 def cheapest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    seg = _segments(spark, data_dir)
-    edges = seg.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
-                       (F.col("length_m") / (F.col("speed_limit_kmh") / 3.6)).alias("cost"))
-    return cheapest_paths(edges, _hubs(spark))
+    return cheapest_paths(_free_flow_edges(spark, data_dir), _hubs(spark))
+
+
+def road_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every road, the trips from the hubs that its closure makes longer or impossible."""
+    return closure_impact(_free_flow_edges(spark, data_dir), _hubs(spark)).withColumnsRenamed({"src": "from_node", "dst": "to_node"})
 
 
 def _current_speeds(spark: SparkSession, data_dir: str, now: str, max_age_s: int) -> DataFrame:
