@@ -32,7 +32,7 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, table: str, keys: list
     new rows fall in by a broadcast semi-join, so dynamic partition pruning
     reads only those partitions instead of the whole archive.
     """
-    existing = read_if_exists(spark, table)
+    existing = read_if_exists(spark, table, rows.schema)
     if existing is None:
         fresh = rows
     else:

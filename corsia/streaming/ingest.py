@@ -32,28 +32,36 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str,
 READING_KEYS = ["day", "sensor_id", "timestamp"]
 
 
-def with_known_arrival(spark: SparkSession, rows: DataFrame, archive: str) -> DataFrame:
+def with_known_arrival(spark: SparkSession, rows: DataFrame, archive: str, keys: list[str] = READING_KEYS) -> DataFrame:
     """``rows`` with ``known_since``: when the reading's first delivery so far arrived, null if it is new.
 
     Only the days of the archive that ``rows`` touch are read.  A known reading keeps the zone it was archived under.
     """
-    stored = read_if_exists(spark, archive)
+    stored = read_if_exists(spark, archive, rows.select(*keys, "zone_id", "received_at").schema)
     if stored is None:
         return rows.withColumn("known_since", F.lit(None).cast("timestamp"))
     days = F.broadcast(rows.select("day").distinct())  # the few days that a batch touches
-    stored = with_earlier_deliveries(spark, stored.select(*READING_KEYS, "zone_id", "received_at").join(days, "day", "left_semi"), archive)
-    known = stored.select(*READING_KEYS, F.col("zone_id").alias("_zone"), F.col("received_at").alias("known_since"))
-    return (rows.join(known, READING_KEYS, "left")
+    stored = with_earlier_deliveries(spark, stored.join(days, "day", "left_semi"), archive, keys)
+    known = stored.select(*keys, F.col("zone_id").alias("_zone"), F.col("received_at").alias("known_since"))
+    return (rows.join(known, keys, "left")
             .withColumn("zone_id", F.when(F.col("known_since").isNull(), F.col("zone_id")).otherwise(F.col("_zone"))).drop("_zone"))
 
 
-def with_earlier_deliveries(spark: SparkSession, rows: DataFrame, archive: str) -> DataFrame:
+def with_earlier_deliveries(spark: SparkSession, rows: DataFrame, archive: str, keys: list[str] = READING_KEYS) -> DataFrame:
     """Archived readings with the earliest received_at of all batches."""
     noted = read_if_exists(spark, f"{archive}_earlier")
     if noted is None:
         return rows
-    first = noted.groupBy(*READING_KEYS).agg(F.min("received_at").alias("_first"))
-    return rows.join(first, READING_KEYS, "left").withColumn("received_at", F.least("received_at", "_first")).select(*rows.columns)
+    first = noted.groupBy(*keys).agg(F.min("received_at").alias("_first"))
+    return rows.join(first, keys, "left").withColumn("received_at", F.least("received_at", "_first")).select(*rows.columns)
+
+
+def archive_changes(changes: DataFrame, archive: str, keys: list[str] = READING_KEYS) -> None:
+    """Archive the new rows of ``with_known_arrival`` by day, and note the known ones that turn out to have arrived earlier."""
+    earlier = changes.where(F.col("received_at") < F.col("known_since"))
+    if not earlier.isEmpty():
+        earlier.select(*keys, "received_at").write.mode("append").parquet(f"{archive}_earlier")
+    changes.where("known_since is null").drop("known_since").write.mode("append").partitionBy("day").parquet(archive)
 
 
 def start_sensor_ingest(spark: SparkSession, readings: DataFrame,
@@ -76,10 +84,7 @@ def start_sensor_ingest(spark: SparkSession, readings: DataFrame,
         clean = with_known_arrival(spark, tr.shape_clean(tr.zone_at_time(valid, reg)), archive).persist()
         if windows:
             add_batch(spark, clean, windows, batch_id)
-        earlier = clean.where(F.col("received_at") < F.col("known_since"))
-        if not earlier.isEmpty():
-            earlier.select(*READING_KEYS, "received_at").write.mode("append").parquet(f"{archive}_earlier")
-        clean.where("known_since is null").drop("known_since").write.mode("append").partitionBy("day").parquet(archive)
+        archive_changes(clean, archive)
         clean.unpersist()
         checked.unpersist()
 
