@@ -1,7 +1,8 @@
 """What closing one road at a time does to all trips, without routing the whole graph again for each road.
 
-A trip changes only if its cheapest path uses the closed road.  So for every origin and road only the nodes behind
-that road are routed again: from the nodes that keep their path, over roads into this part, and on within it.
+The cheapest paths from one origin form a tree, so a closed road that they use cuts off the nodes behind its end, and
+only these are routed again: from the nodes that keep their path, over roads into this part, and on within it.  A
+case is named by its origin and the closed road's end; for a node behind it, by the end's place in the node's route.
 """
 
 from __future__ import annotations
@@ -9,14 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corsia.operators.routing import cheapest_paths, node_lists
-
-
-def trips_over_roads(paths: DataFrame) -> DataFrame:
-    """``(origin, src, dst, node)``: the trips, from origin to node, whose cheapest path takes the road from src to dst."""
-    routes = node_lists(paths, paths.select("origin", "destination"))
-    road = F.explode(F.arrays_zip(F.slice("route", 1, F.size("route") - 1).alias("src"), F.slice("route", 2, F.size("route") - 1).alias("dst")))
-    return routes.select("origin", F.col("destination").alias("node"), road.alias("_road")).select("origin", "_road.src", "_road.dst", "node")
+from corsia.operators.routing import cheapest_paths, lowest_costs, node_lists
 
 
 def closure_impact(edges: DataFrame, origins: DataFrame, least_s: float = 0.001) -> DataFrame:
@@ -25,29 +19,40 @@ def closure_impact(edges: DataFrame, origins: DataFrame, least_s: float = 0.001)
     ``cut_off`` counts the trips from ``origins(node)`` that become impossible, ``slowed`` those that take over
     ``least_s`` longer, and ``extra_s`` adds up by how much.  Parallel edges are one road and close together.
     """
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     roads = edges.where("src is not null and dst is not null").groupBy("src", "dst").agg(F.min("cost").alias("cost")).checkpoint()
-    paths = cheapest_paths(roads, origins).checkpoint()
-    behind = trips_over_roads(paths).checkpoint()
-    reached = paths.select("origin", F.col("destination").alias("_from"), F.col("travel_s").alias("_before")).unionByName(
-        origins.distinct().select(F.col("node").alias("origin"), F.col("node").alias("_from"), F.lit(0.0).alias("_before")))
-
-    # Every road into a node behind the closed one: from another such node, or from one that keeps its path.
-    into = roads.select(F.col("src").alias("_from"), F.col("dst").alias("node"), "cost")
-    inside = behind.select("origin", "src", "dst", F.col("node").alias("_from"), F.lit(True).alias("_inside"))
-    closed = (F.col("_from") == F.col("src")) & (F.col("node") == F.col("dst"))
-    ways = (behind.join(into, "node").where(~closed).join(inside, ["origin", "src", "dst", "_from"], "left")
-            .join(reached, ["origin", "_from"]))
-    # The start of a case stands for all nodes that keep their path; the closed road's own start is one of them.
-    at = lambda node: F.struct("origin", "src", "dst", F.col(node).alias("node"))
-    outside = F.col("_inside").isNull()
-    detours = ways.select(F.when(outside, at("src")).otherwise(at("_from")).alias("src"), at("node").alias("dst"),
-                          F.when(outside, F.col("_before") + F.col("cost")).otherwise(F.col("cost")).alias("cost")).checkpoint()
-    starts = behind.select(at("src").alias("node")).distinct()
-    again = cheapest_paths(detours, starts, doublings=0).select("destination.*", F.col("travel_s").alias("_after"))
-
-    before = reached.withColumnRenamed("_from", "node")
-    extra = F.col("_after") - F.col("_before")
-    impact = (behind.join(before, ["origin", "node"]).join(again, ["origin", "src", "dst", "node"], "left").groupBy("src", "dst")
-              .agg(F.count_if(F.col("_after").isNull()).alias("cut_off"), F.count_if(extra > least_s).alias("slowed"),
-                   F.sum(F.when(extra > least_s, extra)).alias("extra_s")))
+    paths = cheapest_paths(roads, origins)
+    trips = node_lists(paths, paths.select("origin", "destination", "travel_s")).select(
+        "origin", F.col("destination").alias("node"), F.col("travel_s").alias("before"), "route")
+    start = origins.where("node is not null").distinct().select(
+        F.col("node").alias("origin"), "node", F.lit(0.0).alias("before"), F.array("node").alias("route"))
+    reached = trips.unionByName(start).repartition(n, "origin", "node").persist()
+
+    # Every road as each origin sees it.  Two routes share their first nodes: a case up to there has both ends behind it.
+    ends = reached.select("origin", F.col("node").alias("dst"), F.col("route").alias("_to"))
+    seen = (reached.withColumnRenamed("node", "src").join(roads, "src").join(ends, ["origin", "dst"])
+            .select("origin", "src", "dst", "cost", (F.col("before") + F.col("cost")).alias("via"), F.size("_to").alias("length"),
+                    F.size(F.array_intersect("route", "_to")).alias("shared"), (F.get("_to", F.size("_to") - 2) == F.col("src")).alias("used"))
+            .where("length > 1").persist())
+    inside = seen.where("shared > 1").select("origin", F.col("src").alias("node"), F.col("dst").alias("_next"), "cost", "shared")
+    inside = inside.withColumnRenamed("cost", "_cost").repartition(n, "origin", "node").persist()
+    # From outside a node is entered over roads that its own route does not take.
+    entries = (seen.where("not used and shared < length")
+               .select("origin", F.col("dst").alias("node"), F.explode(F.sequence(F.col("shared") + 1, "length")).alias("place"), "via")
+               .groupBy("origin", "node", "place").agg(F.min("via").alias("cost")))
+
+    def within(frontier: DataFrame) -> DataFrame:
+        return (frontier.join(inside, ["origin", "node"]).where("place <= shared")
+                .select("origin", F.col("_next").alias("node"), "place", (F.col("cost") + F.col("_cost")).alias("cost")))
+
+    after = lowest_costs(entries, within, ["origin", "node", "place"], ["origin", "node"], n).withColumnRenamed("cost", "after")
+    behind = reached.where(F.size("route") > 1).select(
+        "origin", "node", "before", "route", F.explode(F.sequence(F.lit(2), F.size("route"))).alias("place"))
+    extra = F.col("after") - F.col("before")
+    impact = (behind.select("origin", "node", "place", "before", F.get("route", F.col("place") - 2).alias("src"), F.get("route", F.col("place") - 1).alias("dst"))
+              .join(after, ["origin", "node", "place"], "left").groupBy("src", "dst")
+              .agg(F.count_if(F.col("after").isNull()).alias("cut_off"), F.count_if(extra > least_s).alias("slowed"),
+                   F.sum(F.when(extra > least_s, extra)).alias("extra_s"))).checkpoint()
+    for rows in (reached, seen, inside):
+        rows.unpersist()
     return roads.select("src", "dst").join(impact, ["src", "dst"], "left").fillna(0, ["cut_off", "slowed", "extra_s"])

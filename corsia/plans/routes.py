@@ -78,7 +78,7 @@ def suggested_routes(segments: DataFrame, hubs: DataFrame) -> DataFrame:
     usual = cheapest_paths(segments.select("src", "dst", both.alias("cost")), hubs).select(
         "origin", "destination", ((F.col("travel_s") % digits).cast("double") / 1e9).alias("usual_s"))
     pairs = fastest.join(ends, "destination", "left_semi")
-    return (pairs.join(usual, ["origin", "destination"]).join(node_lists(fastest, pairs), ["origin", "destination"])
+    return (pairs.join(usual, ["origin", "destination"]).join(node_lists(fastest, pairs.select("origin", "destination")), ["origin", "destination"])
             .select("origin", "destination", "route", "travel_s", "usual_s",
                     (F.col("usual_s") - F.col("travel_s")).alias("saved_s")))
 
