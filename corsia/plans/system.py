@@ -11,7 +11,7 @@ from corsia.functions.traffic import alert_level
 from corsia.operators import devices as dv
 from corsia.operators import traffic as tr
 from corsia.plans.common import table
-from corsia.plans.ingest import FILES_PER_BATCH, PARSE_DEVICE_MESSAGES_SQL
+from corsia.plans.ingest import PARSE_DEVICE_MESSAGES_SQL
 from corsia.plans.traffic import CLEAN_READINGS_SQL
 from corsia.sources.streams import read_table_stream
 from corsia.streaming.system import SystemTables, start_traffic_system
@@ -27,7 +27,7 @@ def system_tables(spark: SparkSession, data_dir: str) -> SystemTables:
     return SystemTables(store_dir(spark, "traffic_system", data_dir), "-".join(versions))
 
 
-def run_traffic_system(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> SystemTables:
+def run_traffic_system(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> SystemTables:
     """Run the system over everything landed since its last run."""
     use_utc(spark)
     tables = system_tables(spark, data_dir)

@@ -1,5 +1,6 @@
 """Streams over landed tables that are folders, or files that were replaced by longer ones."""
 
+import os
 import threading
 
 import pyarrow.parquet as pq
@@ -34,6 +35,13 @@ def test_a_folder_and_a_replaced_file_give_what_one_file_gives(spark, small_dir,
     assert sorted(map(str, ingest.ingest_sensor_readings(spark, grown).collect())) == want
 
 
+def test_a_backlog_of_many_files_is_one_batch(spark, small_dir, scratch):
+    _updates(spark, small_dir, scratch)
+    spark.read.parquet(f"{small_dir}/sensor_readings.parquet").limit(700).repartition(70).write.parquet(f"{scratch}/sensor_readings.parquet")
+    quarantine = ingest.run_sensor_ingest(spark, scratch)["quarantine"]
+    assert [name for name in os.listdir(quarantine) if name.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_two_jobs_may_ask_for_one_archive_at_once(spark, small_dir):
     counts = []
     jobs = [threading.Thread(target=lambda: counts.append(ingest.ingest_sensor_readings(spark, small_dir).count())) for _ in range(2)]
