@@ -4,8 +4,10 @@ import os
 import threading
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from corsia.operators.stores import current_table, replace_table, upsert
+from corsia.operators.traffic import earliest_delivery
 from corsia.plans import ingest
 
 
@@ -42,6 +44,19 @@ def test_a_backlog_of_many_files_is_one_batch(spark, small_dir, scratch):
     assert [name for name in os.listdir(quarantine) if name.startswith("batch_id=")] == ["batch_id=0"]
 
 
+def test_more_readings_are_compared_in_more_tasks_each_with_its_own_time(spark):
+    at = F.timestamp_seconds(F.lit(1_741_000_000) + F.col("id") % 4000 * 300)
+    # Readings made up for this test: 4000 of them, each delivered twice.
+    rows = spark.range(8000).select(
+        F.concat(F.lit("TS-"), F.col("id") % 4000 % 7).alias("_key"), at.alias("timestamp"), (at + F.expr("make_interval(0, 0, 0, 0, 0, 0, id)")).alias("received_at"),
+        F.struct(F.lit(44.9).alias("lat"), F.lit(10.6).alias("lon")).alias("location"),
+        F.struct(F.lit(1).alias("vehicle_count"), F.lit(50.0).alias("avg_speed_kmh"), F.lit(5.0).alias("occupancy_percentage")).alias("measurements"))
+    found = earliest_delivery(rows, rows_per_task=200).withColumn("task", F.spark_partition_id()).persist()
+    assert found.count() == 4000 and found.where(F.unix_seconds("received_at") - F.unix_seconds("timestamp") >= 4000).isEmpty()
+    tasks = found.groupBy("task").agg(F.count("*").alias("n"), (F.max("timestamp") - F.min("timestamp")).cast("long").alias("seconds")).collect()
+    assert len(tasks) >= 30 and max(t["n"] for t in tasks) <= 200 and max(t["seconds"] for t in tasks) <= 200 * 300
+
+
 def test_two_jobs_may_ask_for_one_archive_at_once(spark, small_dir):
     counts = []
     jobs = [threading.Thread(target=lambda: counts.append(ingest.ingest_sensor_readings(spark, small_dir).count())) for _ in range(2)]
