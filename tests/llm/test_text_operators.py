@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -96,6 +97,18 @@ def test_texts_without_or_with_the_same_id_lose_their_own_passages(spark):
     assert found == {(None, 501, b"!"), (1, 501, b"?"), (1, len(other), b""), (1, 390, other[:390].encode()), (2, len(other) + 4, b" end")}
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.col("id").cast("string"), 1000).alias("text"))
+    assert remove_repeats(texts).count() == 3000
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["size"])
+
+    assert texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 5_000_000
+
+
 def test_simhash_groups_equal_brute_force(docs, nothing):
     prints = []
     for t in _texts():
