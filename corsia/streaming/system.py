@@ -74,11 +74,13 @@ def start_traffic_system(spark: SparkSession, readings: DataFrame, messages: Dat
     landed = readings.withColumn("is_reading", F.lit(True)).unionByName(messages.withColumn("is_reading", F.lit(False)), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        raw_readings = batch.where("is_reading").select(*readings.columns)
-        raw_messages = batch.where("not is_reading").select(*messages.columns)
-        write_batch_once(spark, raw_readings, tables.batches("raw_readings"), batch_id)
-        write_batch_once(spark, raw_messages, tables.batches("raw_messages"), batch_id)
+        def archived(name: str, rows: DataFrame) -> DataFrame:
+            """Archive raw rows; later steps read them from there, so the batch need not be kept in memory."""
+            write_batch_once(spark, rows, tables.batches(name), batch_id)
+            return spark.read.schema(rows.schema).parquet(f"{tables.batches(name)}/batch_id={batch_id}")
+
+        raw_readings = archived("raw_readings", batch.where("is_reading").select(*readings.columns))
+        raw_messages = archived("raw_messages", batch.where("not is_reading").select(*messages.columns))
 
         sensors = registry()
         checked, parsed = tr.with_rejection_reason(raw_readings, sensors).persist(), dv.parse_messages(raw_messages).persist()
@@ -97,7 +99,7 @@ def start_traffic_system(spark: SparkSession, readings: DataFrame, messages: Dat
         append_new_rows(spark, told, tables.notifications, NOTIFICATION_KEYS, ["day"])
 
         archive_changes(changes, tables.observations, OBSERVATION_KEYS)
-        for rows in (changes, parsed, checked, batch):
+        for rows in (changes, parsed, checked):
             rows.unpersist()
 
     writer = landed.writeStream.queryName("traffic_system").foreachBatch(handle).option("checkpointLocation", checkpoint)

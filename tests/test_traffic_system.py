@@ -47,6 +47,15 @@ def test_batches_stops_and_repeats_change_nothing(spark, small_dir, scratch):
     assert spark.read.parquet(f"{tables.base}/raw_readings").count() == table(spark, scratch, "sensor_readings").count()
 
 
+def test_steps_after_the_archive_read_the_archived_rows(spark, small_dir, scratch, monkeypatch):
+    for name in ("sensor_updates", "zones", "alert_subscriptions", *TOPICS):
+        table(spark, small_dir, name).limit(500).write.parquet(f"{scratch}/{name}.parquet")
+    read, check = [], tr.with_rejection_reason
+    monkeypatch.setattr(tr, "with_rejection_reason", lambda rows, registry: read.extend(rows.inputFiles()) or check(rows, registry))
+    system.run_traffic_system(spark, scratch)
+    assert read and all("/raw_readings/" in path for path in read)
+
+
 def test_a_subscriber_is_told_once(spark, scratch):
     from corsia.streaming.system import NOTIFICATION_KEYS
     from corsia.operators.stores import append_new_rows, read_if_exists
