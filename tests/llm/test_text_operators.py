@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corsia.llm import repeats
 from corsia.llm.components import connected_components
-from corsia.llm.jobs import KEY_SETTING, pseudonym_key, taken_words
+from corsia.llm.jobs import KEY_SETTING, documents_without_repeats, pseudonym_key, taken_words
 from corsia.llm.language_id import identify_languages
 from corsia.llm.language_model import PRIOR, automaton_of, grams_of, score_texts, tokens_of, walked
 from corsia.llm.mixing import mix, mixed_texts
@@ -350,3 +350,12 @@ def test_languages_of_held_out_texts(spark, nothing):
 def test_digest_of_kept_bytes_is_stable(docs):
     row = remove_repeats(docs).where("doc_id = 3").select(F.sha2("kept", 256)).first()
     assert row[0] == hashlib.sha256(b"one").hexdigest()
+
+
+def test_documents_come_back_without_their_repeats(spark, scratch):
+    shared = "ab cd" * 100
+    # The last byte of ñ is also that of α, so the repeat starts inside a character.
+    rows = [(1, f"one {shared} é"), (2, f"ñ{shared}"), (3, f"α{shared}"), (4, "short"), (5, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: (r["text"], r["n_bytes"] - r["n_removed"]) for r in documents_without_repeats(spark, scratch).collect()}
+    assert found == {1: ("one  é", 7), 2: ("\ufffd", 1), 3: ("\ufffd", 1), 4: ("short", 5), 5: ("", 0)}
